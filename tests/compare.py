@@ -43,7 +43,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else (f"{x:.6g}" if isinstance(x, float) else str(x))) for x in row)
+    return tuple((x is None, "" if x is None else (f"{x:.9g}" if isinstance(x, float) else str(x))) for x in row)
 
 
 def _close(a, b, rel):

@@ -195,12 +195,13 @@ def repeated_keys(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
+    aliases = [f"_rk{i}" for i in range(len(keys))]
     counted = (df.where(present)
-               .groupBy(*keys).count().where("count > 1")
-               .select(*keys, F.lit(True).alias(flag)))
-    cond = [df[k].eqNullSafe(counted[k]) for k in keys]
+               .groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)]).count().where("count > 1")
+               .select(*aliases, F.lit(True).alias(flag)))
+    cond = [F.col(k) == F.col(a) for k, a in zip(keys, aliases)]
     joined = df.join(counted, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], F.coalesce(counted[flag], F.lit(False)).alias(flag))
+    return joined.select(*[F.col(c) for c in df.columns], F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
 def add_reason(df: DataFrame, flag: str, code: str, reasons_col: str = "reasons") -> DataFrame:

@@ -45,13 +45,13 @@ def fk_orphans(child: DataFrame, parent: DataFrame, keys: list[str],
     """Child rows whose non-NULL key has no parent row."""
     parent_keys = parent_keys or keys
     parents = parent.select(*[F.col(p).alias(k) for p, k in zip(parent_keys, keys)]).distinct()
-    return child.where(_present(keys)).join(parents, keys, "left_anti")
+    return child.where(_present(keys)).join(parents, keys, "left_anti").select(*child.columns)
 
 
 def with_parent(child: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
     """Child rows whose key has a parent (the rows a foreign key keeps)."""
     parents = parent.select(*keys).distinct()
-    return child.join(parents, keys, "left_semi")
+    return child.join(parents, keys, "left_semi").select(*child.columns)
 
 
 def cascade_delete(children: dict[str, DataFrame], deleted: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
@@ -60,7 +60,7 @@ def cascade_delete(children: dict[str, DataFrame], deleted: DataFrame, keys: lis
     Rows with a NULL key refer to nothing and stay.
     """
     gone = deleted.select(*keys).distinct()
-    return {name: df.join(gone, keys, "left_anti") for name, df in children.items()}
+    return {name: df.join(gone, keys, "left_anti").select(*df.columns) for name, df in children.items()}
 
 
 def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, list[str], int | None]]) -> DataFrame:

@@ -89,3 +89,117 @@ def load_readings(lines: DataFrame, fact_path: str, quarantine_path: str,
     fact.write.mode("append").parquet(fact_path)
     consumption_rejections(frozen).write.mode("append").parquet(quarantine_path)
     return LoadResult(fact_path, quarantine_path, audit)
+
+
+# ---------------------------------------------------------------- jobs
+
+def load_consumption(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                     on_violation: str = "quarantine") -> DataFrame:
+    """Load the folder's meter readings into the consumption fact of
+    ``warehouse`` and return the fact as written."""
+    from voltstar.session import scratch_path
+    warehouse = warehouse or scratch_path(spark, "warehouse")
+    result = load_readings(consumption_lines(spark, source_dir), f"{warehouse}/fact_energy_consumption",
+                           f"{warehouse}/consumption_quarantine", on_violation)
+    return spark.read.parquet(result.table_path)
+
+
+def consumption_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The consumption fact with keys, without writing it."""
+    return number_consumption(consumption_lines(spark, source_dir))
+
+
+def consumption_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct readings the load rejects, with every rule each one breaks."""
+    return consumption_rejections(consumption_lines(spark, source_dir))
+
+
+def consumption_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings read, resent copies folded, loaded, unmatched and rejected."""
+    readings = read_table(spark, source_dir, "energy_readings")
+    return consumption_audit(readings, consumption_lines(spark, source_dir))
+
+
+def consumption_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct readings naming a facility that the dimension lacks."""
+    from voltstar.operators.relations import fk_orphans
+    readings = read_table(spark, source_dir, "energy_readings").select("reading_id", "datacenter_id")
+    sites = read_table(spark, source_dir, "datacenter_sites")
+    return fk_orphans(readings, sites, ["datacenter_id"]).dropDuplicates(["reading_id"])
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+def _dec_sql(c: str, p: int, s: int) -> str:
+    return f"TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL({p},{s}))"
+
+
+# Distinct readings classified against the default calendar and the sites.
+CONSUMPTION_LINES_CTE = f"""
+WITH calendar AS (
+  SELECT CAST(row_number() OVER (ORDER BY d) AS INTEGER) AS date_id, CAST(d AS DATE) AS full_date
+  FROM range(TIMESTAMP '2020-01-01', TIMESTAMP '2036-01-01', INTERVAL 1 DAY) AS t(d)
+),
+readings AS (
+  SELECT reading_id, any_value(datacenter_id) AS datacenter_id, any_value(reading_ts) AS reading_ts,
+    any_value(CASE WHEN isnan(energy_consumed_mwh) THEN NULL ELSE energy_consumed_mwh END) AS e,
+    any_value(CASE WHEN isnan(renewable_energy_mwh) THEN NULL ELSE renewable_energy_mwh END) AS r,
+    any_value(CASE WHEN isnan(pue_ratio) THEN NULL ELSE pue_ratio END) AS p,
+    any_value(source) AS source
+  FROM energy_readings GROUP BY reading_id
+),
+cons_parsed AS (
+  SELECT rd.*, c.date_id, s.datacenter_id IS NOT NULL AS known,
+    {_dec_sql('e', 15, 2)} AS ev, {_dec_sql('r', 15, 2)} AS rv, {_dec_sql('p', 4, 2)} AS pv
+  FROM readings rd
+  LEFT JOIN calendar c ON rd.reading_ts = CAST(c.full_date AS TIMESTAMP)
+  LEFT JOIN (SELECT DISTINCT datacenter_id FROM datacenter_sites) s ON rd.datacenter_id = s.datacenter_id
+),
+cons_lines AS (
+  SELECT *, CASE WHEN date_id IS NULL THEN [] ELSE list_sort(list_filter([
+    CASE WHEN datacenter_id IS NULL THEN 'datacenter_missing' END,
+    CASE WHEN datacenter_id IS NOT NULL AND NOT known THEN 'datacenter_unknown' END,
+    CASE WHEN e IS NOT NULL AND ev IS NULL THEN 'energy_invalid' END,
+    CASE WHEN ev < 0 THEN 'energy_negative' END,
+    CASE WHEN r IS NOT NULL AND rv IS NULL THEN 'renewable_invalid' END,
+    CASE WHEN rv < 0 THEN 'renewable_negative' END,
+    CASE WHEN p IS NOT NULL AND pv IS NULL THEN 'pue_invalid' END,
+    CASE WHEN pv < 1 THEN 'pue_below_one' END,
+    CASE WHEN length(rtrim(source)) > 100 THEN 'source_too_long' END
+  ], lambda x: x IS NOT NULL)) END AS reasons,
+  CASE WHEN date_id IS NULL THEN 'unmatched' WHEN len(list_filter([
+    CASE WHEN datacenter_id IS NULL OR NOT known THEN 1 END,
+    CASE WHEN (e IS NOT NULL AND ev IS NULL) OR ev < 0 THEN 1 END,
+    CASE WHEN (r IS NOT NULL AND rv IS NULL) OR rv < 0 THEN 1 END,
+    CASE WHEN (p IS NOT NULL AND pv IS NULL) OR pv < 1 THEN 1 END,
+    CASE WHEN length(rtrim(source)) > 100 THEN 1 END], lambda x: x IS NOT NULL)) > 0 THEN 'rejected'
+    ELSE 'loaded' END AS status
+  FROM cons_parsed
+),
+cons_fact AS (
+  SELECT CAST(row_number() OVER (ORDER BY reading_id) AS BIGINT) AS consumption_id, datacenter_id, date_id,
+    ev AS energy_consumed_mwh, rv AS renewable_energy_mwh, pv AS pue_ratio, source
+  FROM cons_lines WHERE status = 'loaded'
+)
+"""
+
+LOAD_CONSUMPTION_SQL = CONSUMPTION_LINES_CTE + "SELECT * FROM cons_fact"
+
+CONSUMPTION_QUARANTINE_SQL = CONSUMPTION_LINES_CTE + """
+SELECT reading_id, reasons FROM cons_lines WHERE status = 'rejected'
+"""
+
+CONSUMPTION_LOAD_AUDIT_SQL = CONSUMPTION_LINES_CTE + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM energy_readings) AS input_rows,
+  CAST(count(*) AS BIGINT) AS distinct_readings,
+  CAST(count(*) FILTER (WHERE status = 'loaded') AS BIGINT) AS loaded,
+  CAST(count(*) FILTER (WHERE status = 'unmatched') AS BIGINT) AS unmatched,
+  CAST(count(*) FILTER (WHERE status = 'rejected') AS BIGINT) AS rejected
+FROM cons_lines
+"""
+
+CONSUMPTION_ORPHANS_SQL = """
+SELECT DISTINCT reading_id, datacenter_id FROM energy_readings r
+WHERE datacenter_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM datacenter_sites s WHERE s.datacenter_id = r.datacenter_id)
+"""

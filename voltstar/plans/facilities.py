@@ -90,3 +90,132 @@ def loaded_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_table(spark, source_dir, "facility_rows")
     sites = read_table(spark, source_dir, "datacenter_sites")
     return number_facilities(classify_facility_lines(raw), next_key(sites, "datacenter_id"), latest_landing(raw))
+
+
+# ---------------------------------------------------------------- jobs
+
+def load_facilities(spark: SparkSession, source_dir: str, as_of: datetime | None = None,
+                    warehouse: str | None = None, on_violation: str = "quarantine") -> DataFrame:
+    """Append the folder's landed facility lines after its stored sites.
+
+    The dimension in ``warehouse`` starts as a copy of the stored sites; the
+    accepted lines are appended with keys after the stored maximum and the
+    appended rows are returned as written. The load time defaults to the
+    newest landing time, so a rerun stamps the same value.
+    """
+    from voltstar.session import scratch_path
+    from voltstar.sources.storage import path_exists
+    warehouse = warehouse or scratch_path(spark, "warehouse")
+    raw = read_table(spark, source_dir, "facility_rows")
+    sites = read_table(spark, source_dir, "datacenter_sites")
+    table_path = f"{warehouse}/dim_datacenters"
+    if not path_exists(spark, table_path):
+        sites.select(*DIM_COLUMNS).write.mode("append").parquet(table_path)
+    stored = spark.read.parquet(table_path)
+    first_new = next_key(stored, "datacenter_id")
+    load_facility_lines(classify_facility_lines(raw), stored, table_path, f"{warehouse}/facility_quarantine",
+                        as_of or latest_landing(raw), on_violation)
+    return spark.read.parquet(table_path).where(F.col("datacenter_id") >= first_new)
+
+
+def facility_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed facility lines the load rejects, with every rule each breaks."""
+    return facility_rejections(facility_lines(spark, source_dir))
+
+
+def facility_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One audit row for a facility load: lines read, loaded and rejected."""
+    return facility_audit(facility_lines(spark, source_dir))
+
+
+def facility_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facilities, distinct companies and distinct states of the stored sites."""
+    from voltstar.operators.summaries import facility_summary_of
+    return facility_summary_of(read_table(spark, source_dir, "datacenter_sites"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+def _nullify_sql(c: str) -> str:
+    from voltstar.plans.prices import MISSING_LIST_SQL
+    return f"CASE WHEN {c} IN {MISSING_LIST_SQL} THEN NULL ELSE {c} END"
+
+
+def _date_sql(c: str) -> str:
+    return f"""CASE
+      WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST({c} AS DATE)
+      WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}') THEN TRY_CAST({c} || '-01' AS DATE)
+      WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}') THEN TRY_CAST(substr({c}, 1, 10) AS DATE)
+      WHEN regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}}')
+        THEN TRY_CAST(substr({c}, 7, 4) || '-' || substr({c}, 1, 2) || '-' || substr({c}, 4, 2) AS DATE)
+    END"""
+
+
+# Classified facility lines over the landed ``facility_rows`` view.
+FACILITY_LINES_CTE = f"""
+WITH fac_src AS (
+  SELECT src_file, src_line, landed_at,
+    {_nullify_sql('name')} AS name, {_nullify_sql('company')} AS company,
+    {_nullify_sql('city')} AS city, {_nullify_sql('state')} AS state,
+    {_nullify_sql('latitude')} AS t_lat, {_nullify_sql('longitude')} AS t_lon,
+    {_nullify_sql('capacity_mw')} AS t_cap, {_nullify_sql('renewable_pct')} AS t_ren,
+    {_nullify_sql('opening_date')} AS t_open, {_nullify_sql('is_ai_focused')} AS t_ai
+  FROM facility_rows
+),
+fac_parsed AS (
+  SELECT *, TRY_CAST(t_lat AS DECIMAL(10,8)) AS lat, TRY_CAST(t_lon AS DECIMAL(11,8)) AS lon,
+    TRY_CAST(t_cap AS DECIMAL(10,2)) AS cap, TRY_CAST(t_ren AS DECIMAL(5,2)) AS ren,
+    {_date_sql('t_open')} AS opening,
+    CASE lower(t_ai) WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS ai
+  FROM fac_src
+),
+fac_lines AS (
+  SELECT *, list_sort(list_filter([
+    CASE WHEN name IS NULL THEN 'name_missing' END,
+    CASE WHEN length(rtrim(name)) > 255 THEN 'name_too_long' END,
+    CASE WHEN company IS NULL THEN 'company_missing' END,
+    CASE WHEN length(rtrim(company)) > 100 THEN 'company_too_long' END,
+    CASE WHEN length(rtrim(city)) > 100 THEN 'city_too_long' END,
+    CASE WHEN state IS NULL THEN 'state_missing' END,
+    CASE WHEN length(rtrim(state)) > 2 THEN 'state_too_long' END,
+    CASE WHEN t_lat IS NOT NULL AND lat IS NULL THEN 'latitude_invalid' END,
+    CASE WHEN lat < 24 OR lat > 71 THEN 'latitude_out_of_range' END,
+    CASE WHEN t_lon IS NOT NULL AND lon IS NULL THEN 'longitude_invalid' END,
+    CASE WHEN lon < -180 OR lon > -66 THEN 'longitude_out_of_range' END,
+    CASE WHEN t_cap IS NOT NULL AND cap IS NULL THEN 'capacity_invalid' END,
+    CASE WHEN cap < 0 THEN 'capacity_negative' END,
+    CASE WHEN t_ren IS NOT NULL AND ren IS NULL THEN 'renewable_invalid' END,
+    CASE WHEN ren < 0 OR ren > 100 THEN 'renewable_out_of_range' END,
+    CASE WHEN t_open IS NOT NULL AND opening IS NULL THEN 'opening_date_unparseable' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM fac_parsed
+),
+fac_loaded AS (
+  SELECT CAST((SELECT coalesce(max(datacenter_id), 0) FROM datacenter_sites)
+      + row_number() OVER (ORDER BY landed_at, src_file, src_line) AS BIGINT) AS datacenter_id,
+    name, company, city AS location_city, rpad(rtrim(state), 2, ' ') AS location_state,
+    lat AS latitude, lon AS longitude, cap AS capacity_mw, ai AS is_ai_focused,
+    opening AS opening_date, ren AS renewable_energy_pct,
+    (SELECT max(landed_at) FROM facility_rows) AS last_updated
+  FROM fac_lines WHERE len(reasons) = 0
+)
+"""
+
+LOAD_FACILITIES_SQL = FACILITY_LINES_CTE + "SELECT * FROM fac_loaded"
+
+FACILITY_QUARANTINE_SQL = FACILITY_LINES_CTE + """
+SELECT src_file, src_line, landed_at, reasons FROM fac_lines WHERE len(reasons) > 0
+"""
+
+FACILITY_LOAD_AUDIT_SQL = FACILITY_LINES_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS input_rows,
+  CAST(count(*) FILTER (WHERE len(reasons) = 0) AS BIGINT) AS loaded,
+  CAST(count(*) FILTER (WHERE len(reasons) > 0) AS BIGINT) AS rejected
+FROM fac_lines
+"""
+
+FACILITY_SUMMARY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS facilities, CAST(count(DISTINCT company) AS BIGINT) AS companies,
+  CAST(count(DISTINCT location_state) AS BIGINT) AS states
+FROM datacenter_sites
+"""
