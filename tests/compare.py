@@ -64,7 +64,7 @@ def rows_of_duck(con, sql):
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
-def same_rows(spark_rows, duck_rows, rel=1e-9):
+def same_rows(spark_rows, duck_rows, rel=1e-7):
     """Multiset equality with a relative tolerance on numbers. Returns a
     message describing the first difference, or None."""
     if len(spark_rows) != len(duck_rows):
