@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Cell texts that the landed CSV files use for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>")
@@ -44,7 +45,7 @@ def _normal_form(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_text(s: pd.Series) -> pd.Series:
     """Unicode NFC, trimmed, inner white space collapsed, case-folded."""
     return s.map(_normal_form)
