@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,13 +37,18 @@ def fit_char(c: Column, width: int) -> Column:
     return F.rpad(F.rtrim(c), width, " ")
 
 
-def _normal_form(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
+def _normal_text_udf():
+    # Built inside a factory so the function ships to Python workers by
+    # value and workers need not import this package.
+    def normal_form(s: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(v):
+            if v is None:
+                return None
+            return " ".join(unicodedata.normalize("NFC", v).split()).casefold()
+        return s.map(one)
+    return F.pandas_udf(normal_form, T.StringType())
 
 
-@F.pandas_udf(T.StringType())
-def normal_text(s: pd.Series) -> pd.Series:
-    """Unicode NFC, trimmed, inner white space collapsed, case-folded."""
-    return s.map(_normal_form)
+normal_text = _normal_text_udf()
