@@ -209,3 +209,28 @@ def add_reason(df: DataFrame, flag: str, code: str, reasons_col: str = "reasons"
     merged = F.when(F.col(flag), F.array_sort(F.array_distinct(
         F.concat(F.col(reasons_col), F.array(F.lit(code)))))).otherwise(F.col(reasons_col))
     return df.withColumn(reasons_col, merged).drop(flag)
+
+
+def stored_checks(table: Table, skip: tuple[str, ...] = ()) -> list[tuple[Column, str]]:
+    """Rule checks over a table already stored with its declared types.
+
+    Only the rules a typed file cannot enforce remain: required columns,
+    text widths (trailing blanks ignored), inclusive ranges and allowed
+    values. NULL passes every rule except ``required``.
+    """
+    checks: list[tuple[Column, str]] = []
+    for col in table.columns:
+        if col.name in skip:
+            continue
+        c = F.col(col.name)
+        if col.required:
+            checks.append((c.isNull(), _code(col, "missing", "suffix")))
+        if col.kind in ("varchar", "char"):
+            checks.append((too_long(c, col.length), _code(col, "too_long", "suffix")))
+        if col.low is not None:
+            checks.append((c < F.lit(Decimal(col.low)), _code(col, col.range_code, "suffix")))
+        if col.high is not None:
+            checks.append((c > F.lit(Decimal(col.high)), _code(col, col.range_code, "suffix")))
+        if col.allowed is not None:
+            checks.append((~c.isin(*col.allowed), _code(col, "not_allowed", "suffix")))
+    return checks

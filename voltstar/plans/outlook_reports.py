@@ -138,18 +138,25 @@ SELECT a.year, a.data_type,
 FROM outlook_consumption a LEFT JOIN outlook_consumption b ON b.year = a.year - 1
 """
 
+# Exact integer arithmetic in cents: value = N / D cents, rounded half
+# away from zero.
 SUBSIDY_INTERPOLATION_SQL = """
 WITH a AS (
-  SELECT state, year, CAST(sum(subsidy_millions) AS DECIMAL(38,6)) / count(subsidy_millions) AS amount
+  SELECT state, year, CAST(sum(subsidy_millions * 100) AS HUGEINT) AS sa, CAST(count(subsidy_millions) AS HUGEINT) AS ca
   FROM subsidy_years GROUP BY state, year HAVING count(subsidy_millions) > 0
 ), s AS (
-  SELECT state, year AS y0, amount, lead(year) OVER (PARTITION BY state ORDER BY year) AS ny,
-    lead(amount) OVER (PARTITION BY state ORDER BY year) AS na FROM a
+  SELECT state, year AS y0, sa, ca, lead(year) OVER (PARTITION BY state ORDER BY year) AS ny,
+    lead(sa) OVER (PARTITION BY state ORDER BY year) AS sb, lead(ca) OVER (PARTITION BY state ORDER BY year) AS cb FROM a
 ), e AS (
-  SELECT state, y0, amount, ny, na, unnest(generate_series(y0, coalesce(ny - 1, y0))) AS year FROM s
+  SELECT state, y0, sa, ca, ny, sb, cb, unnest(generate_series(y0, coalesce(ny - 1, y0))) AS year FROM s
+), f AS (
+  SELECT state, year, y0,
+    CASE WHEN year = y0 THEN sa ELSE sa * cb * (ny - year) + sb * ca * (year - y0) END AS n,
+    CASE WHEN year = y0 THEN ca ELSE ca * cb * (ny - y0) END AS d
+  FROM e
 )
 SELECT state, CAST(year AS INTEGER) AS year,
-  CAST(round(CASE WHEN year = y0 THEN amount ELSE amount + (na - amount) * CAST(year - y0 AS DECIMAL(10,0)) / CAST(ny - y0 AS DECIMAL(10,0)) END, 2) AS DECIMAL(12,2)) AS subsidy_millions,
+  CAST(sign(n) * ((abs(n) * 2 + d) // (2 * d)) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS subsidy_millions,
   year <> y0 AS interpolated
-FROM e
+FROM f
 """

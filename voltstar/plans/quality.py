@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar.operators.profiling import column_missing, enum_breaks, profile, repeated_key_values
-from voltstar.operators.warehouse import ALLOWED_DATA_TYPES, ALLOWED_REGION_TYPES
+from voltstar.operators.contracts import reasons, stored_checks
+from voltstar.operators.warehouse import ALLOWED_DATA_TYPES, ALLOWED_REGION_TYPES, DIM_DATACENTERS
 from voltstar.sources.tables import read_table
 
 # The ten CSV fields of each landed dataset (the landing columns excluded).
@@ -66,6 +67,18 @@ def enum_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
 
 
+def site_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored facility rows breaking a declared rule of the facility dimension.
+
+    Parquet keeps whatever was written, so widths, required columns and
+    ranges are re-checked here as one narrow projection and filter: no
+    shuffle, and only the checked columns are read from the scan.
+    """
+    sites = read_table(spark, source_dir, "datacenter_sites")
+    flagged = sites.select("datacenter_id", reasons(stored_checks(DIM_DATACENTERS, skip=("datacenter_id",))).alias("reasons"))
+    return flagged.where(F.size("reasons") > 0)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 def _missing_sql(c: str, tokens: bool, double: bool) -> str:
@@ -121,3 +134,23 @@ FROM outlook_consumption WHERE data_type NOT IN ('actual', 'projection')
 UNION ALL SELECT 'outlook_prices', 'data_type', CAST(year AS VARCHAR), data_type
 FROM outlook_prices WHERE data_type NOT IN ('actual', 'projection')
 """
+
+SITE_RULE_VIOLATIONS_SQL = """
+WITH flagged AS (
+  SELECT datacenter_id, list_sort(list_filter([
+    CASE WHEN name IS NULL THEN 'name_missing' END,
+    CASE WHEN company IS NULL THEN 'company_missing' END,
+    CASE WHEN location_state IS NULL THEN 'state_missing' END,
+    CASE WHEN length(rtrim(name)) > 255 THEN 'name_too_long' END,
+    CASE WHEN length(rtrim(company)) > 100 THEN 'company_too_long' END,
+    CASE WHEN length(rtrim(location_city)) > 100 THEN 'city_too_long' END,
+    CASE WHEN length(rtrim(location_state)) > 2 THEN 'state_too_long' END,
+    CASE WHEN latitude < 24 OR latitude > 71 THEN 'latitude_out_of_range' END,
+    CASE WHEN longitude < -180 OR longitude > -66 THEN 'longitude_out_of_range' END,
+    CASE WHEN capacity_mw < 0 THEN 'capacity_negative' END,
+    CASE WHEN renewable_energy_pct < 0 OR renewable_energy_pct > 100 THEN 'renewable_out_of_range' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM datacenter_sites
+)
+SELECT datacenter_id, reasons FROM flagged WHERE len(reasons) > 0
+"""

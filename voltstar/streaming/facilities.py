@@ -21,7 +21,7 @@ from voltstar.session import scratch_path
 from voltstar.sources.storage import path_exists
 from voltstar.sources.tables import read_table
 
-LANDING = F.date_format("landed_at", "yyyyMMdd'T'HHmmssSSSSSS")
+LANDING_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 
 
 def load_landings(spark: SparkSession, raw: DataFrame, stored: DataFrame, location: str,
@@ -42,9 +42,9 @@ def load_landings(spark: SparkSession, raw: DataFrame, stored: DataFrame, locati
     frozen = ordered_freeze(classify_facility_lines(pending), LINE_KEY)
     rows = number_frozen(frozen.where(F.col("status") == "loaded"), "datacenter_id", start)
     rows = rows.withColumn("last_updated", F.col("landed_at").cast("timestamp_ntz"))
-    (rows.select(*DIM_COLUMNS, LANDING.alias("landing")).write.mode("overwrite")
+    (rows.select(*DIM_COLUMNS, F.date_format("landed_at", LANDING_FORMAT).alias("landing")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("landing").parquet(f"{location}/dim_datacenters"))
-    (frozen.where(F.col("status") == "rejected").select(*facility_rejections(frozen).columns, LANDING.alias("landing"))
+    (frozen.where(F.col("status") == "rejected").select(*facility_rejections(frozen).columns, F.date_format("landed_at", LANDING_FORMAT).alias("landing"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing")
      .parquet(f"{location}/quarantine"))
     log = frozen.groupBy("landed_at").agg(F.count_if(F.col("status") == "loaded").alias("loaded"))
