@@ -28,7 +28,10 @@ def classify_readings(readings: DataFrame, sites: DataFrame, calendar: DataFrame
                       calendar_bound: int | None = None) -> DataFrame:
     """One row per distinct reading with conformed fact columns (no key),
     ``reasons`` and ``status`` (loaded, unmatched or rejected)."""
-    distinct = readings.dropDuplicates(["reading_id"])
+    # A resent reading repeats the whole row, so whole-row distinct keeps
+    # each reading_id once. It plans as a hash aggregate with no buffer,
+    # where keeping one row per reading_id would need a sort-based one.
+    distinct = readings.distinct()
     looked = date_key_lookup(distinct, calendar, "reading_ts", calendar_rows=calendar_bound)
     known = sites.select("datacenter_id").distinct().withColumn("_known", F.lit(True))
     joined = looked.join(known, "datacenter_id", "left")
@@ -125,7 +128,7 @@ def consumption_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     from voltstar.operators.relations import fk_orphans
     readings = read_table(spark, source_dir, "energy_readings").select("reading_id", "datacenter_id")
     sites = read_table(spark, source_dir, "datacenter_sites")
-    return fk_orphans(readings, sites, ["datacenter_id"]).dropDuplicates(["reading_id"])
+    return fk_orphans(readings, sites, ["datacenter_id"]).distinct()
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
