@@ -142,7 +142,9 @@ def reasons(checks: list[tuple[Column, str]]) -> Column:
     if not checks:
         return F.array().cast("array<string>")
     flagged = F.array(*[F.when(F.coalesce(bad, F.lit(False)), F.lit(code)) for bad, code in checks])
-    return F.array_sort(F.array_distinct(F.array_compact(flagged)))
+    # array_except drops the NULLs and repeats in one compiled expression;
+    # lambda-based array functions would run interpreted.
+    return F.sort_array(F.array_except(flagged, F.array(F.lit(None).cast("string"))))
 
 
 def conform(df: DataFrame, table: Table, sources: dict[str, Column] | None = None,
@@ -206,8 +208,8 @@ def repeated_keys(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
 
 def add_reason(df: DataFrame, flag: str, code: str, reasons_col: str = "reasons") -> DataFrame:
     """Merge one more flagged code into the sorted reasons array."""
-    merged = F.when(F.col(flag), F.array_sort(F.array_distinct(
-        F.concat(F.col(reasons_col), F.array(F.lit(code)))))).otherwise(F.col(reasons_col))
+    merged = F.when(F.col(flag), F.sort_array(F.array_union(
+        F.col(reasons_col), F.array(F.lit(code))))).otherwise(F.col(reasons_col))
     return df.withColumn(reasons_col, merged).drop(flag)
 
 

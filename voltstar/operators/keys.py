@@ -9,6 +9,7 @@ a row's key is its partition's offset plus its position in the partition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +24,18 @@ def _cols(order_by) -> list[Column]:
 
 
 def ordered_freeze(df: DataFrame, order_by, partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort ``df`` by ``order_by``, then checkpoint it."""
+    """Range-partition and sort ``df`` by ``order_by``, then checkpoint it.
+
+    The input is persisted for the duration: range partitioning samples its
+    input in a separate job, which would otherwise compute it twice.
+    """
     n = partitions or shuffle_partitions(df.sparkSession)
     cols = _cols(order_by)
-    return freeze(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return freeze(kept.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
+    finally:
+        kept.unpersist()
 
 
 def number_frozen(frozen: DataFrame, name: str, start: int = 1) -> DataFrame:

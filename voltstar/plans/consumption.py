@@ -19,7 +19,7 @@ from voltstar.operators.relations import date_key_lookup
 from voltstar.operators.warehouse import FACT_ENERGY_CONSUMPTION
 from voltstar.plans.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_rows
 from voltstar.plans.prices import LoadResult, RejectedRows
-from voltstar.sources.tables import read_table
+from voltstar.sources.tables import read_table, spread
 
 FACT_COLUMNS = FACT_ENERGY_CONSUMPTION.names
 
@@ -49,7 +49,7 @@ def classify_readings(readings: DataFrame, sites: DataFrame, calendar: DataFrame
 
 def consumption_lines(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     calendar = build_calendar(spark, start, end)
-    return classify_readings(read_table(spark, source_dir, "energy_readings"),
+    return classify_readings(spread(read_table(spark, source_dir, "energy_readings"), "reading_id"),
                              read_table(spark, source_dir, "datacenter_sites"),
                              calendar, calendar_rows(start, end))
 

@@ -27,7 +27,7 @@ from voltstar.operators.keys import number_frozen, ordered_freeze
 from voltstar.operators.relations import date_key_lookup
 from voltstar.operators.warehouse import FACT_ELECTRICITY_PRICES
 from voltstar.plans.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_rows
-from voltstar.sources.tables import read_table
+from voltstar.sources.tables import read_table, spread
 
 LINE_KEY = ["landed_at", "src_file", "src_line"]
 FACT_COLUMNS = FACT_ELECTRICITY_PRICES.names
@@ -70,7 +70,7 @@ def classify_price_lines(raw: DataFrame, calendar: DataFrame, calendar_bound: in
 def price_lines(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Classified lines of the landed ``price_rows`` table of a folder."""
     calendar = build_calendar(spark, start, end)
-    return classify_price_lines(read_table(spark, source_dir, "price_rows"), calendar,
+    return classify_price_lines(spread(read_table(spark, source_dir, "price_rows"), *LINE_KEY), calendar,
                                 calendar_rows(start, end))
 
 

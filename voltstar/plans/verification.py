@@ -109,11 +109,11 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None)
     import logging
 
     from voltstar.plans.facilities import classify_facility_lines, latest_landing, load_facility_lines, DIM_COLUMNS
-    from voltstar.plans.prices import FACT_COLUMNS, classify_price_lines, load_price_lines
+    from voltstar.plans.prices import FACT_COLUMNS, LINE_KEY, classify_price_lines, load_price_lines
     from voltstar.plans.calendar import calendar_rows
     from voltstar.session import scratch_path
     from voltstar.sources.storage import path_exists
-    from voltstar.sources.tables import table_exists
+    from voltstar.sources.tables import spread, table_exists
     from voltstar.operators.warehouse import FACT_ELECTRICITY_PRICES
 
     log = logging.getLogger("voltstar.run_load")
@@ -132,7 +132,8 @@ def run_load(spark: SparkSession, source_dir: str, warehouse: str | None = None)
     else:
         log.warning("facility input absent or empty in %s: skipped", source_dir)
     if table_exists(spark, source_dir, "price_rows") and not read_table(spark, source_dir, "price_rows").isEmpty():
-        lines = classify_price_lines(read_table(spark, source_dir, "price_rows"), calendar, calendar_rows())
+        lines = classify_price_lines(spread(read_table(spark, source_dir, "price_rows"), *LINE_KEY), calendar,
+                                     calendar_rows())
         load_price_lines(lines, fact_path, f"{warehouse}/price_quarantine")
     else:
         log.warning("price input absent or empty in %s: skipped", source_dir)

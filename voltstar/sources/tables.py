@@ -38,3 +38,17 @@ def csv_scan(spark: SparkSession, path: str, types: dict[str, str] | None = None
             c = try_cast(c, types[name])
         cols.append(c.alias(name))
     return raw.select(*cols)
+
+
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has task
+    slots (one large file, one row group) across all slots before per-row
+    work, hash partitioned on ``by`` when given.
+
+    A scan that already has enough partitions, as any large input does, is
+    returned unchanged, so no shuffle is added where it would not pay.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *by) if by else df.repartition(slots)
