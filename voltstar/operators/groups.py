@@ -25,7 +25,9 @@ def connected_groups(nodes: DataFrame, node_id: list[str], label: Column, link_k
     keyed = nodes.select(*node_id, label.alias("_label"), *[k.alias(f"_k_{n}") for n, k in link_keys.items()])
     current = freeze(keyed.withColumn("group_label", F.col("_label")))
     while True:
-        step = current
+        # Each row carries its label from the start of the round, so the
+        # convergence test is a filter on the frozen round, not a join.
+        step = current.withColumn("_before", F.col("group_label"))
         for name in link_keys:
             kc = f"_k_{name}"
             best = (step.where(F.col(kc).isNotNull()).groupBy(F.col(kc).alias("_key"))
@@ -33,10 +35,8 @@ def connected_groups(nodes: DataFrame, node_id: list[str], label: Column, link_k
             step = (step.join(best, F.col(kc) == F.col("_key"), "left")
                     .withColumn("group_label", F.least("group_label", F.coalesce("_best", "group_label")))
                     .drop("_key", "_best"))
-        step = freeze(step)
-        changed = step.join(current.select(*node_id, F.col("group_label").alias("_old")), node_id) \
-            .where(F.col("group_label") != F.col("_old")).limit(1).count()
-        current = step
-        if changed == 0:
+        current = freeze(step)
+        if current.where(F.col("group_label") != F.col("_before")).limit(1).count() == 0:
             break
-    return current.drop(*[f"_k_{n}" for n in link_keys])
+        current = current.drop("_before")
+    return current.drop("_before", *[f"_k_{n}" for n in link_keys])
