@@ -11,13 +11,15 @@ total is final and is emitted once, in the first batch that passes it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltstar.plans.calendar import build_calendar, calendar_rows
-from voltstar.plans.prices import classify_price_lines
+from voltstar.plans.prices import LINE_KEY, classify_price_lines
 from voltstar.session import scratch_path
+from voltstar.sources.tables import spread
 from voltstar.streaming.common import earlier, landed_stream, read_batches, run_to_end, write_batch
 
 KEY = ["region", "month"]
@@ -40,14 +42,20 @@ def start_monthly_sales(spark: SparkSession, folder: str, pattern: str, location
     cal_days = calendar.select("date_id", "full_date")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded = classify_price_lines(batch, calendar, bound).where(F.col("status") == "loaded")
-        dated = loaded.join(F.broadcast(cal_days), "date_id").withColumn("month", F.trunc("full_date", "month"))
+        # The classified batch feeds three writes, so it is kept for the
+        # batch's duration instead of being classified three times.
+        loaded = classify_price_lines(spread(batch, *LINE_KEY), calendar, bound).where(F.col("status") == "loaded")
+        dated = (loaded.join(F.broadcast(cal_days), "date_id").withColumn("month", F.trunc("full_date", "month"))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
         late = F.col("landed_at") >= _deadline(F.col("month"), limit_days)
-        write_batch(dated.where(late).select("src_file", "src_line", "landed_at", "region", "month", "sales_mwh"),
-                    f"{location}/late_lines", batch_id)
-        write_batch(dated.where(~late).groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("sales_mwh").alias("sales_mwh"),
-            F.count("sales_mwh").alias("priced")), f"{location}/partials", batch_id)
+        try:
+            write_batch(dated.where(late).select("src_file", "src_line", "landed_at", "region", "month",
+                                                 "sales_mwh"), f"{location}/late_lines", batch_id)
+            write_batch(dated.where(~late).groupBy(*KEY).agg(
+                F.count(F.lit(1)).alias("lines"), F.sum("sales_mwh").alias("sales_mwh"),
+                F.count("sales_mwh").alias("priced")), f"{location}/partials", batch_id)
+        finally:
+            dated.unpersist()
         write_batch(batch.agg(F.max("landed_at").alias("clock")), f"{location}/clock", batch_id)
         clock = spark.read.parquet(f"{location}/clock").where(F.col("batch_id") <= batch_id) \
             .agg(F.max("clock").alias("c")).first()["c"]

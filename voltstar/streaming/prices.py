@@ -17,6 +17,7 @@ from voltstar.operators.keys import number_frozen, ordered_freeze
 from voltstar.plans.calendar import build_calendar, calendar_rows
 from voltstar.plans.prices import FACT_COLUMNS, LINE_KEY, classify_price_lines, price_audit, price_rejections
 from voltstar.session import scratch_path
+from voltstar.sources.tables import spread
 from voltstar.streaming.common import (committed, earlier, landed_stream, read_batches, run_to_end,
                                        without_batch, write_batch)
 
@@ -35,7 +36,7 @@ def start_price_stream(spark: SparkSession, folder: str, pattern: str, location:
         if done is not None:
             before = earlier(done, batch_id).agg(F.sum("loaded").alias("n")).first()["n"]
             start = int(before or 0) + 1
-        frozen = ordered_freeze(classify_price_lines(batch, calendar, bound), LINE_KEY)
+        frozen = ordered_freeze(classify_price_lines(spread(batch, *LINE_KEY), calendar, bound), LINE_KEY)
         fact = number_frozen(frozen.where(F.col("status") == "loaded"), "price_id", start).select(*FACT_COLUMNS)
         write_batch(fact, f"{location}/fact_electricity_prices", batch_id)
         write_batch(price_rejections(frozen), f"{location}/quarantine", batch_id)
