@@ -205,6 +205,27 @@ def approx_distinct_utilities(spark: SparkSession, source_dir: str, rsd: float =
                                     F.approx_count_distinct(nullify(F.col("utility_id")), rsd).alias("utilities_approx"))
 
 
+def weighted_monthly_price(view: DataFrame) -> DataFrame:
+    """Per series and month: lines, lines with a price and positive sales,
+    their sales, and the price weighted by those sales (NULL when none)."""
+    weighted = F.col("price_cents_per_kwh").isNotNull() & (F.col("sales_mwh") > 0)
+    grouped = view.groupBy("region", "sector", "year", "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(weighted).alias("weighted_rows"),
+        F.sum(F.when(weighted, F.col("sales_mwh"))).cast("decimal(25,2)").alias("weighted_sales_mwh"),
+        F.sum(F.when(weighted, F.col("price_cents_per_kwh") * F.col("sales_mwh"))).alias("_revenue"))
+    price = F.col("_revenue").cast("double") / F.col("weighted_sales_mwh").cast("double")
+    return grouped.select("region", "sector", "year", "month", "rows", "weighted_rows", "weighted_sales_mwh",
+                          price.alias("weighted_price_cents"))
+
+
+def sales_weighted_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly retail price per region and sector weighted by each line's
+    sales, so a large utility counts for more than a small one; lines with
+    no price or with zero or negative sales carry no weight."""
+    return weighted_monthly_price(price_view(spark, source_dir))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 def _with_prices(body: str) -> str:
@@ -329,3 +350,14 @@ JOIN med m ON f.region = m.region AND f.sector IS NOT DISTINCT FROM m.sector
 JOIN mad d ON f.region = d.region AND f.sector IS NOT DISTINCT FROM d.sector
 WHERE f.price_cents_per_kwh IS NOT NULL AND abs(CAST(f.price_cents_per_kwh AS DOUBLE) - m.median_cents) > 5 * d.mad_cents
 """)
+
+SALES_WEIGHTED_PRICE_SQL = _with_prices("""
+SELECT region, sector, year, month, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE price_cents_per_kwh IS NOT NULL AND sales_mwh > 0) AS BIGINT) AS weighted_rows,
+  CAST(sum(sales_mwh) FILTER (WHERE price_cents_per_kwh IS NOT NULL AND sales_mwh > 0) AS DECIMAL(25,2))
+    AS weighted_sales_mwh,
+  CAST(sum(price_cents_per_kwh * sales_mwh) FILTER (WHERE price_cents_per_kwh IS NOT NULL AND sales_mwh > 0) AS DOUBLE)
+    / CAST(sum(sales_mwh) FILTER (WHERE price_cents_per_kwh IS NOT NULL AND sales_mwh > 0) AS DOUBLE)
+    AS weighted_price_cents
+FROM price_view GROUP BY region, sector, year, month
+""")

@@ -170,6 +170,33 @@ def measured_vs_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
                                     read_table(spark, source_dir, "outlook_consumption"))
 
 
+def renewable_gap(view: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per facility and year: metered days, the declared renewable
+    percentage and the metered one (renewable over consumed energy, over
+    days reporting both), and metered minus declared.
+
+    The readings are reduced to one row per facility and year before the
+    facility attributes join, so the join never sees raw readings.
+    """
+    both = F.col("energy_consumed_mwh").isNotNull() & F.col("renewable_energy_mwh").isNotNull()
+    yearly = view.groupBy("datacenter_id", "year").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum(F.when(both, F.col("renewable_energy_mwh"))).alias("_ren"),
+        F.sum(F.when(both, F.col("energy_consumed_mwh"))).alias("_en"))
+    measured = F.when(F.col("_en") != 0, F.col("_ren").cast("double") / F.col("_en").cast("double") * 100)
+    declared = sites.select("datacenter_id", F.col("renewable_energy_pct").alias("declared_pct"))
+    joined = yearly.join(declared, "datacenter_id").withColumn("measured_pct", measured)
+    return joined.select("datacenter_id", "year", "days", "declared_pct", "measured_pct",
+                         (F.col("measured_pct") - F.col("declared_pct").cast("double")).alias("gap_pct"))
+
+
+def site_renewable_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each facility's declared renewable share against the share its meter
+    readings report, per year."""
+    return renewable_gap(consumption_view(spark, source_dir),
+                         read_table(spark, source_dir, "datacenter_sites"))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 def _with_view(body: str) -> str:
@@ -282,3 +309,17 @@ FROM m LEFT JOIN r ON r.region = m.location_state AND r.year = m.year AND r.mont
 
 
 SITE_ENERGY_COST_SQL = _site_cost_sql()
+
+SITE_RENEWABLE_GAP_SQL = _with_view("""
+, y AS (
+  SELECT datacenter_id, year, CAST(count(*) AS BIGINT) AS days,
+    sum(renewable_energy_mwh) FILTER (WHERE energy_consumed_mwh IS NOT NULL AND renewable_energy_mwh IS NOT NULL) AS ren,
+    sum(energy_consumed_mwh) FILTER (WHERE energy_consumed_mwh IS NOT NULL AND renewable_energy_mwh IS NOT NULL) AS en
+  FROM cons_view GROUP BY datacenter_id, year
+), m AS (
+  SELECT y.datacenter_id, y.year, y.days, s.renewable_energy_pct AS declared_pct,
+    CASE WHEN en <> 0 THEN CAST(ren AS DOUBLE) / CAST(en AS DOUBLE) * 100 END AS measured_pct
+  FROM y JOIN datacenter_sites s USING (datacenter_id)
+)
+SELECT datacenter_id, year, days, declared_pct, measured_pct, measured_pct - CAST(declared_pct AS DOUBLE) AS gap_pct FROM m
+""")
