@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltstar.session import freeze, shuffle_partitions
+from voltstar.session import freeze
 
 _POSITION_BITS = 33
 _TAG = "_row_tag"
@@ -26,14 +26,17 @@ def _cols(order_by) -> list[Column]:
 def ordered_freeze(df: DataFrame, order_by, partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` by ``order_by``, then checkpoint it.
 
+    Without ``partitions`` the shuffle takes the session's partition count
+    and adaptive execution may merge neighbouring ranges, which keeps the
+    order, so partition sizes follow the data rather than a fixed number.
     The input is persisted for the duration: range partitioning samples its
     input in a separate job, which would otherwise compute it twice.
     """
-    n = partitions or shuffle_partitions(df.sparkSession)
     cols = _cols(order_by)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return freeze(kept.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
+        ranged = kept.repartitionByRange(partitions, *cols) if partitions else kept.repartitionByRange(*cols)
+        return freeze(ranged.sortWithinPartitions(*cols))
     finally:
         kept.unpersist()
 

@@ -44,12 +44,13 @@ def clustered_write(df: DataFrame, path: str, sort_by: list[str], partition_by:
                     files: int | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` so that each file covers a narrow range of ``sort_by``.
 
-    Rows are range partitioned on the sort columns and sorted within each
+    Rows are range partitioned on the sort columns (into ``files`` ranges,
+    or as many as the session's shuffle settings give) and sorted within each
     file, so Parquet min/max statistics let filters on the leading column
     skip most files, and the sort groups the second column inside each file.
     """
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    laid_out = df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
+    ranged = df.repartitionByRange(files, *sort_by) if files else df.repartitionByRange(*sort_by)
+    laid_out = ranged.sortWithinPartitions(*sort_by)
     writer = laid_out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
