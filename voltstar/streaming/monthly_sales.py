@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltstar.operators.relations import bounded_broadcast
 from voltstar.plans.calendar import build_calendar, calendar_rows
 from voltstar.plans.prices import LINE_KEY, classify_price_lines
 from voltstar.session import scratch_path
@@ -45,7 +46,7 @@ def start_monthly_sales(spark: SparkSession, folder: str, pattern: str, location
         # The classified batch feeds three writes, so it is kept for the
         # batch's duration instead of being classified three times.
         loaded = classify_price_lines(spread(batch, *LINE_KEY), calendar, bound).where(F.col("status") == "loaded")
-        dated = (loaded.join(F.broadcast(cal_days), "date_id").withColumn("month", F.trunc("full_date", "month"))
+        dated = (loaded.join(bounded_broadcast(cal_days, bound), "date_id").withColumn("month", F.trunc("full_date", "month"))
                  .persist(StorageLevel.MEMORY_AND_DISK))
         late = F.col("landed_at") >= _deadline(F.col("month"), limit_days)
         try:

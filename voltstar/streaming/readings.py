@@ -3,8 +3,8 @@
 The stream keeps every reading_id it has seen in its state store, so a
 resent copy is dropped however late it arrives; the checkpoint holds both
 the read progress and the seen ids. State grows with the number of
-distinct readings, so large deployments should use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+distinct readings, so sessions built by ``voltstar.session.build_session``
+keep it in the RocksDB state store rather than in executor memory.
 """
 
 from __future__ import annotations
