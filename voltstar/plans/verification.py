@@ -57,13 +57,13 @@ def summary_lines(calendar: DataFrame, sites: DataFrame, prices: DataFrame, subs
         F.lit("dim_datacenters: "), F.col("facilities").cast("string"), F.lit(" facilities, "),
         F.col("companies").cast("string"), F.lit(" companies, "), F.col("states").cast("string"),
         F.lit(" states"))).alias("l"))
-    facts = fact_summary(prices)
-    fct = facts.select(_line(3, F.concat(
-        F.lit("fact_electricity_prices: "), F.col("records").cast("string"), F.lit(" records, "),
-        F.col("states").cast("string"), F.lit(" states"))).alias("l"))
-    rng = facts.select(_line(4, F.concat(
-        F.lit("Price range: "), format_amount(F.col("min_price"), 2), F.lit("¢ to "),
-        format_amount(F.col("max_price"), 2), F.lit("¢ per kWh"))).alias("l"))
+    # Lines 3 and 4 come from one aggregate of the fact, so one pass.
+    fct = fact_summary(prices).select(F.inline(F.array(
+        _line(3, F.concat(F.lit("fact_electricity_prices: "), F.col("records").cast("string"), F.lit(" records, "),
+                          F.col("states").cast("string"), F.lit(" states"))),
+        _line(4, F.concat(F.lit("Price range: "), format_amount(F.col("min_price"), 2), F.lit("¢ to "),
+                          format_amount(F.col("max_price"), 2), F.lit("¢ per kWh"))))).alias("line_no", "text")
+    ).select(F.struct("line_no", "text").alias("l"))
     sub = disclosed_total(subsidies).select(_line(5, F.concat(
         F.lit("state_subsidies: "), F.col("states").cast("string"),
         F.lit(" states with disclosed subsidies ($"), format_amount(F.col("total_disclosed"), 0, grouped=True),
@@ -73,7 +73,7 @@ def summary_lines(calendar: DataFrame, sites: DataFrame, prices: DataFrame, subs
     pj = summary_line(group_counts(projections, "data_type"), "data_type", "records", "dc_consumption_projections: ") \
         .select(_line(7, F.col("text")).alias("l"))
     out = cov
-    for p in (fac, fct, rng, sub, tl, pj):
+    for p in (fac, fct, sub, tl, pj):
         out = out.unionByName(p)
     return out.select("l.line_no", "l.text")
 
