@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltstar.operators.relations import bounded_broadcast
 from voltstar.session import freeze
 
 _POSITION_BITS = 33
@@ -47,22 +48,22 @@ def number_frozen(frozen: DataFrame, name: str, start: int = 1) -> DataFrame:
 
     Only deterministic filters and projections may sit between the frozen
     scan and this call, so the counting pass and the numbering pass see the
-    same rows in each partition.
+    same rows in each partition. The offsets form a table of one row per
+    partition, a size known exactly, broadcast to the numbering pass.
     """
+    spark = frozen.sparkSession
     tagged = frozen.withColumn(_TAG, F.monotonically_increasing_id())
-    part = F.shiftright(F.col(_TAG), _POSITION_BITS)
-    counts = {r["p"]: r["n"] for r in tagged.groupBy(part.alias("p")).agg(F.count("*").alias("n")).collect()}
-    offsets, running = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
+    part = F.shiftright(F.col(_TAG), _POSITION_BITS).cast("int")
+    counts = sorted((r["p"], r["n"]) for r in tagged.groupBy(part.alias("p")).agg(F.count("*").alias("n")).collect())
+    rows, running = [], 0
+    for p, n in counts:
+        rows.append((p, running))
+        running += n
+    offsets = spark.createDataFrame(rows, "_part int, _offset long")
     position = F.col(_TAG).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    if offsets:
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (part + 1).cast("int"))
-    else:
-        offset = F.lit(0).cast("long")
-    key = (F.lit(int(start)).cast("long") + offset + position).alias(name)
-    return tagged.select(key, *[c for c in frozen.columns])
+    key = (F.lit(int(start)).cast("long") + F.col("_offset") + position).alias(name)
+    joined = tagged.join(bounded_broadcast(offsets, len(rows)), part == F.col("_part"))
+    return joined.select(key, *[F.col(c) for c in frozen.columns])
 
 
 def dense_keys(df: DataFrame, name: str, order_by, start: int = 1) -> DataFrame:
