@@ -41,3 +41,24 @@ def test_price_stream_resumes_where_it_stopped(spark, data_root, tmp_dir):
     assert sorted(ids) == list(range(1, len(ids) + 1))
     audits = read_batches(spark, f"{location}/audit").agg(F.countDistinct("batch_id").alias("b")).first()
     assert audits.b == 3
+
+
+def test_reading_dedup_drops_copies_resent_after_a_restart(spark, data_root, tmp_dir):
+    from voltstar.streaming.readings import start_reading_dedup
+
+    source = os.path.join(data_root, "odd", "energy_readings.parquet")
+    table = pq.read_table(source)
+    n = table.num_rows
+    landing = os.path.join(tmp_dir, "landing")
+    sink, checkpoint = os.path.join(tmp_dir, "readings"), os.path.join(tmp_dir, "checkpoint")
+    _land(table, landing, "part-0.parquet", list(range(0, n // 2)))
+    run_to_end(start_reading_dedup(spark, landing, "*.parquet", sink, checkpoint))
+    # After the stop, the whole table lands again: every first-half reading
+    # is now a late resent copy and must not load a second time.
+    _land(table, landing, "part-1.parquet", list(range(0, n)))
+    run_to_end(start_reading_dedup(spark, landing, "*.parquet", sink, checkpoint))
+
+    loaded = spark.read.parquet(sink)
+    ids = [r.reading_id for r in loaded.select("reading_id").collect()]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {v for v in table.column("reading_id").to_pylist()}
