@@ -62,3 +62,25 @@ def test_reading_dedup_drops_copies_resent_after_a_restart(spark, data_root, tmp
     ids = [r.reading_id for r in loaded.select("reading_id").collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) == {v for v in table.column("reading_id").to_pylist()}
+
+
+def test_facility_landings_one_at_a_time_equal_one_load(spark, data_root, tmp_dir):
+    from voltstar.sources.tables import read_table
+    from voltstar.streaming.facilities import landed_rows, load_landings
+
+    source = os.path.join(data_root, "odd")
+    raw = read_table(spark, source, "facility_rows")
+    stored = read_table(spark, source, "datacenter_sites")
+    stepwise, whole = os.path.join(tmp_dir, "stepwise"), os.path.join(tmp_dir, "whole")
+    landings = raw.select("landed_at").distinct().count()
+    step = -(-landings // 3)
+    done = []
+    while True:
+        n = load_landings(spark, raw, stored, stepwise, max_landings=step)
+        if n == 0:
+            break
+        done.append(n)
+    assert sum(done) == landings and len(done) == 3
+    assert load_landings(spark, raw, stored, stepwise) == 0
+    load_landings(spark, raw, stored, whole)
+    assert same_rows(rows_of_spark(landed_rows(spark, stepwise)), rows_of_spark(landed_rows(spark, whole))) is None
