@@ -139,15 +139,35 @@ def load_price_lines(lines: DataFrame, fact_path: str, quarantine_path: str,
     fact = number_frozen(frozen.where(F.col("status") == "loaded"), "price_id", start).select(*FACT_COLUMNS)
     fact.write.mode("append").parquet(fact_path)
     price_rejections(frozen).write.mode("append").parquet(quarantine_path)
+    spark.createDataFrame([(start + int(audit["loaded"]),)], "next_key long") \
+        .write.mode("append").parquet(_key_log(fact_path))
     return LoadResult(fact_path, quarantine_path, audit)
 
 
+def _key_log(path: str) -> str:
+    return f"{path.rstrip('/')}_key_log"
+
+
 def _next_stored_key(spark: SparkSession, path: str, key: str) -> int:
+    """One more than the largest stored key.
+
+    Each load logs the next free key beside the table. The stored maximum
+    is then read only from rows at or above the logged value, a filter that
+    Parquet statistics answer by skipping almost every file, so a load does
+    not scan the whole key column of a large fact. Keys written by a load
+    that stopped before logging are still found. Without a log the whole
+    column is scanned.
+    """
     from voltstar.sources.storage import path_exists
     if not path_exists(spark, path):
         return 1
-    top = spark.read.parquet(path).agg(F.max(key).alias("m")).first()["m"]
-    return int(top or 0) + 1
+    stored = spark.read.parquet(path)
+    floor = 1
+    if path_exists(spark, _key_log(path)):
+        floor = int(spark.read.parquet(_key_log(path)).agg(F.max("next_key")).first()[0] or 1)
+        stored = stored.where(F.col(key) >= F.lit(floor))
+    top = stored.agg(F.max(key).alias("m")).first()["m"]
+    return max(int(top or 0) + 1, floor)
 
 
 # ---------------------------------------------------------------- jobs
