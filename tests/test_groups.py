@@ -126,3 +126,21 @@ def test_facility_groups_match_union_find(spark, data_root, folder):
     got = {(r.src_file, r.src_line, r.landed_at): (r.group_file, r.group_line)
            for r in facility_duplicate_groups(spark, source).collect()}
     assert got == brute_force_groups(os.path.join(source, "facility_rows.parquet"))
+
+
+def test_top_n_with_a_hot_group_equals_brute_force(spark):
+    from voltstar.operators.series import top_n_per_group
+
+    # Group 0 holds a third of all rows; values repeat, so ties are broken by id.
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 50).cast("int").alias("g"),
+        F.col("id"), (F.col("id") * 7919 % 97).cast("int").alias("v"))
+    got = {(r.g, r.rank): r.id for r in top_n_per_group(
+        df, ["g"], [F.desc("v"), F.asc("id")], 10, spread="id", buckets=16).collect()}
+    rows = sorted(((r.g, -r.v, r.id) for r in df.collect()))
+    want, seen = {}, {}
+    for g, _, i in rows:
+        seen[g] = seen.get(g, 0) + 1
+        if seen[g] <= 10:
+            want[(g, seen[g])] = i
+    assert got == want
