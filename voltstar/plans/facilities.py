@@ -61,11 +61,12 @@ def latest_landing(raw: DataFrame):
 
 
 def load_facility_lines(lines: DataFrame, stored: DataFrame | None, table_path: str, quarantine_path: str,
-                        as_of: datetime | None = None, on_violation: str = "quarantine") -> LoadResult:
+                        as_of: datetime | None = None, on_violation: str = "quarantine",
+                        start: int | None = None) -> LoadResult:
     """Append accepted lines to the facility dimension at ``table_path``.
 
     Keys continue after the largest key of ``stored`` (the rows already in
-    the dimension). ``as_of`` defaults to the time captured once at the
+    the dimension) unless ``start`` is given. ``as_of`` defaults to the time captured once at the
     start of the load. A strict load writes nothing if any line is rejected.
     """
     as_of = as_of or datetime.now()
@@ -73,7 +74,8 @@ def load_facility_lines(lines: DataFrame, stored: DataFrame | None, table_path:
     audit = facility_audit(frozen).first().asDict()
     if on_violation == "fail" and audit["rejected"]:
         raise RejectedRows(f"{audit['rejected']} facility lines break the dimension's rules")
-    start = next_key(stored, "datacenter_id") if stored is not None else 1
+    if start is None:
+        start = next_key(stored, "datacenter_id") if stored is not None else 1
     rows = _finish(number_frozen(frozen.where(F.col("status") == "loaded"), "datacenter_id", start), as_of)
     rows.write.mode("append").parquet(table_path)
     facility_rejections(frozen).write.mode("append").parquet(quarantine_path)
@@ -114,7 +116,7 @@ def load_facilities(spark: SparkSession, source_dir: str, as_of: datetime | None
     stored = spark.read.parquet(table_path)
     first_new = next_key(stored, "datacenter_id")
     load_facility_lines(classify_facility_lines(raw), stored, table_path, f"{warehouse}/facility_quarantine",
-                        as_of or latest_landing(raw), on_violation)
+                        as_of or latest_landing(raw), on_violation, start=first_new)
     return spark.read.parquet(table_path).where(F.col("datacenter_id") >= first_new)
 
 
