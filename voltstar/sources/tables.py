@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar.functions.casts import try_cast
-
 from voltstar.functions.text import MISSING_TOKENS
 
 
