@@ -70,6 +70,26 @@ def test_hot_key_joins_everything(spark):
     assert counts[0] == 1000 and len(counts) == 2001
 
 
+def test_long_shuffled_chain_takes_logarithmic_rounds(spark, monkeypatch):
+    from voltstar.operators import components
+
+    stored = []
+    real = components.Scratch.store
+    monkeypatch.setattr(components.Scratch, "store", lambda self, df: stored.append(1) or real(self, df))
+    links = spark.range(0, 1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    got = components.link_components(links).collect()
+    assert len(got) == 1001 and {r.component for r in got} == {0}
+    assert len(stored) <= 2 * 16 + 3
+
+
+def test_components_ignore_loops_and_nulls(spark):
+    from voltstar.operators.components import link_components
+
+    links = spark.createDataFrame([(5, 5), (None, 3), (9, 7), (7, 9), (9, 8), (2, 1)], "a long, b long")
+    assert {r.node: r.component for r in link_components(links).collect()} == {7: 7, 8: 7, 9: 7, 1: 1, 2: 1}
+    assert link_components(links.where("a = 5")).count() == 0
+
+
 def _text(v):
     if v is None or v in MISSING_TOKENS:
         return None

@@ -1,13 +1,10 @@
 """Grouping records that describe the same entity.
 
 Records link when they share a value of any of several link keys; groups
-are the connected components of those links. Labels spread by repeated
-min-propagation: every key value takes the smallest label of its records,
-then every record takes the smallest label of its key values. Both steps
-are partial-then-final aggregates, so a key value shared by a large share
-of all records is combined on the map side. Each round is checkpointed to
-cut lineage, and the loop ends when no label changes, so the grouping is
-exact however long the chains are.
+are the connected components of those links. Every record is linked to the
+first record of each of its key values, so a key value shared by a large
+share of all records gives one link per record, and the components are found
+in about as many rounds as the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -15,28 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltstar.operators.components import link_components
 from voltstar.session import freeze
+from voltstar.sources.scratch import Scratch
 
 
 def connected_groups(nodes: DataFrame, node_id: list[str], label: Column, link_keys: dict[str, Column]) -> DataFrame:
     """Add column ``group_label``: the smallest ``label`` in each record's
     connected component. ``link_keys`` maps names to key expressions; a NULL
     key links nothing. ``label`` must be unique per node and orderable."""
-    keyed = nodes.select(*node_id, label.alias("_label"), *[k.alias(f"_k_{n}") for n, k in link_keys.items()])
-    current = freeze(keyed.withColumn("group_label", F.col("_label")))
-    while True:
-        # Each row carries its label from the start of the round, so the
-        # convergence test is a filter on the frozen round, not a join.
-        step = current.withColumn("_before", F.col("group_label"))
-        for name in link_keys:
-            kc = f"_k_{name}"
-            best = (step.where(F.col(kc).isNotNull()).groupBy(F.col(kc).alias("_key"))
-                    .agg(F.min("group_label").alias("_best")))
-            step = (step.join(best, F.col(kc) == F.col("_key"), "left")
-                    .withColumn("group_label", F.least("group_label", F.coalesce("_best", "group_label")))
-                    .drop("_key", "_best"))
-        current = freeze(step)
-        if current.where(F.col("group_label") != F.col("_before")).limit(1).count() == 0:
-            break
-        current = current.drop("_before")
-    return current.drop("_before", *[f"_k_{n}" for n in link_keys])
+    keyed = freeze(nodes.select(*node_id, label.alias("_label"), F.monotonically_increasing_id().alias("_node"),
+                                *[k.alias(f"_k_{n}") for n, k in link_keys.items()]))
+    scratch = Scratch(nodes.sparkSession, "groups")
+    links = None
+    for name in link_keys:
+        of_key = keyed.where(F.col(f"_k_{name}").isNotNull()).select(F.col(f"_k_{name}").alias("_key"), "_node")
+        first = scratch.store(of_key.groupBy("_key").agg(F.min("_node").alias("a")))
+        found = of_key.join(first, "_key").select("a", F.col("_node").alias("b"))
+        links = found if links is None else links.union(found)
+    grouped = keyed.join(link_components(links).withColumnRenamed("node", "_node"), "_node", "left")
+    grouped = scratch.store(grouped.withColumn("component", F.coalesce("component", "_node")))
+    smallest = scratch.store(grouped.groupBy("component").agg(F.min("_label").alias("group_label")))
+    return grouped.join(smallest, "component").drop("component", "_node", *[f"_k_{n}" for n in link_keys])
