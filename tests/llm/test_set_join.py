@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from voltstar.llm.set_join import join_similar_sets, match_keys
+from voltstar.llm.set_join import join_similar_sets, match_keys, sketch_of, sketches_allow
 from voltstar.llm.words import words_of
 
 
@@ -86,3 +86,14 @@ def test_words_do_not_depend_on_blocks_or_neighbours(monkeypatch):
     assert (whole.hashes == cut.hashes).all() and (whole.first == cut.first).all()
     assert list(np.diff(whole.first)) == [2, 0, 0, 1, 3, 2, 1]
     assert len(set(whole.hashes.tolist())) == 4
+
+
+def test_sketches_keep_similar_sets():
+    rnd = np.random.default_rng(4)
+    for size in (5, 20, 60, 200, 2000):
+        for _ in range(200):
+            a = np.unique(rnd.integers(0, 1 << 64, size, dtype=np.uint64))
+            b, far = a[size // 5:], np.unique(rnd.integers(0, 1 << 64, size, dtype=np.uint64))
+            sketches = np.frombuffer(b"".join(map(sketch_of, (a, b, far))), np.uint8).reshape(3, -1)
+            allowed = sketches_allow(sketches, 80)
+            assert allowed[0, 1] and (size < 60 or not allowed[0, 2])

@@ -5,7 +5,9 @@ so few shingles that both hold one large common subset, so every small set
 lists its subsets of that size. A large set would have too many; it is cut
 into more parts than two similar sets can have differences, so one part at
 least is the same in both. Equal subsets and equal parts put documents into
-families of possible matches. Inside a family, blocks of sets are compared
+families of possible matches. Passages that many documents share make some
+families large, so sketches of 64 bytes first split them into those that can
+match. Inside a family, blocks of sets are compared
 through inverted lists of their shingles, and only links to the first match
 are kept, so a large group of near copies yields one row per document and
 not one per pair. Equal sets count as one throughout.
@@ -13,6 +15,7 @@ not one per pair. Equal sets count as one throughout.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 from itertools import combinations
 from math import comb
@@ -32,6 +35,10 @@ from voltstar.sources.tables import read_table
 #: What following one inverted list costs, in enumerated subsets: lists are
 #: shared by documents that turn out not to match.
 LIST_COST = 10
+#: Bytes of a sketch, and by how many standard deviations the similarity that
+#: it shows may fall short before a pair is given up (one in three million).
+SKETCH = 64
+SHORTFALL = 5
 #: Sets compared with each other in one task.
 BLOCK_SETS = 512
 
@@ -122,6 +129,27 @@ def match_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def sketch_of(shingles: np.ndarray) -> bytes:
+    """One byte of the smallest shingle in each of equal ranges; 0 if none."""
+    cuts = np.searchsorted(shingles >> np.uint64(58), np.arange(SKETCH + 1))
+    filled = cuts[1:] > cuts[:-1]
+    out = np.zeros(SKETCH, dtype=np.uint8)
+    out[filled] = mix(shingles[cuts[:-1][filled]]) % np.uint64(255) + np.uint64(1)
+    return out.tobytes()
+
+
+def sketches_allow(sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sketches (rows) can belong to similar sets."""
+    equal = np.zeros((len(sketches), len(sketches)), dtype=np.uint8)
+    for column in sketches.T:
+        equal += column[:, None] == column[None, :]
+    empty = (sketches == 0).astype(np.float32)
+    neither = empty @ empty.T
+    compared = SKETCH - neither
+    share = percent / 100
+    return equal - neither >= share * compared - SHORTFALL * np.sqrt(share * (1 - share) * compared)
+
+
 def _keyed(column: str, size: int, percent: int):
     def keyed(batches):
         for batch in pieces(batches, column):
@@ -130,7 +158,8 @@ def _keyed(column: str, size: int, percent: int):
             keys = [match_keys(s, percent).view(np.int64) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(_nodes(shingles, bounds), mask=np.diff(bounds) == 0),
-                 pa.array(np.diff(bounds)), pa.array(keys, pa.list_(pa.int64()))], names=["id", "node", "size", "keys"])
+                 pa.array(np.diff(bounds)), pa.array(keys, pa.list_(pa.int64())), pa.array([sketch_of(s) for s in sets], pa.binary())],
+                names=["id", "node", "size", "keys", "sketch"])
     return keyed
 
 
@@ -189,7 +218,7 @@ def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = f"id {texts.schema['id'].dataType.simpleString()}, node long"
     keyed = scratch.store(texts.mapInArrow(
-        _keyed("text", words, percent), f"{kind}, size long, keys array<long>")
+        _keyed("text", words, percent), f"{kind}, size long, keys array<long>, sketch binary")
         .withColumn("row", F.monotonically_increasing_id()))
     nodes = scratch.store(keyed.where("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"), F.min("id").alias("first_id")))
@@ -199,7 +228,17 @@ def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: s
     keys = keyed.join(nodes.select("row"), "row").select("node", F.explode("keys").alias("key"))
     before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
     chain = keys.select("node", before.alias("before")).where("before <> node")
-    families = link_components(chain.select(F.col("node").alias("a"), F.col("before").alias("b")))
+    near = link_components(chain.select(F.col("node").alias("a"), F.col("before").alias("b")))
+
+    # Similar sets have similar sizes, so each range of sizes is compared with
+    # itself and the next one only.
+    sketched = near.join(keyed.join(nodes.select("row"), "row").select("node", "size", "sketch"), "node")
+    band = F.floor(F.log("size") / math.log(100 / percent))
+    ranged = sketched.select("node", F.lit(1).alias("copies"), "sketch", F.explode(F.array(
+        F.xxhash64("component", band), F.xxhash64("component", band + 1))).alias("family"))
+    allowed = links_within_groups(ranged, lambda table: sketches_allow(
+        np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH), percent), scratch, BLOCK_SETS)
+    families = link_components(allowed.select(F.col("node").alias("a"), F.col("root").alias("b")))
     members = scratch.store(families.withColumnRenamed("component", "family").join(nodes, "node"))
 
     wanted = members.select(F.col("first_id").alias("wanted")).distinct()
