@@ -68,8 +68,8 @@ class SeenFilter:
 _FILTER_ROW = "part int, once binary, twice binary"
 
 
-def repeated_lines_filter(texts: DataFrame, bits: int) -> np.ndarray:
-    """The twice-seen filter over all ``texts``, merged in two steps."""
+def repeated_lines_filter(texts: DataFrame, bits: int) -> bytes:
+    """The packed twice-seen filter over all ``texts``, merged in two steps."""
     def fill(batches):
         seen = SeenFilter(bits)
         for batch in batches:
@@ -87,7 +87,7 @@ def repeated_lines_filter(texts: DataFrame, bits: int) -> np.ndarray:
     parts = texts.select("text").mapInArrow(fill, _FILTER_ROW)
     for tasks in (16, 1):
         parts = parts.repartition(tasks).mapInArrow(merge, _FILTER_ROW)
-    return np.unpackbits(np.frombuffer(parts.first()["twice"], np.uint8)).view(bool)
+    return bytes(parts.first()["twice"])
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False, id_column: str = "doc_id",
@@ -110,7 +110,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool
 
     def suspects(batches):
         seen = SeenFilter(1)
-        seen.once = seen.twice = twice.value
+        seen.once = seen.twice = np.unpackbits(np.frombuffer(twice.value, np.uint8)).view(bool)
         for batch in batches:
             row, found = [], []
             for i, text in enumerate(batch.column("text")):
