@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from voltstar.functions.payloads import json_array_count, json_first_or_default, parse_body
+from voltstar.functions.payloads import array_count, first_or_default, is_json, read_body
 from voltstar.operators.keys import dense_keys
 from voltstar.operators.profiling import profile
 from voltstar.operators.summaries import disclosed_total, fact_summary, summary_line, group_counts
@@ -48,7 +48,28 @@ def test_json_counts_and_defaults(spark):
     df = spark.createDataFrame([('{}',), ('{"response": {"data": []}, "seriess": []}',), ('{"response": {"da',),
                                 ('{"response": {"data": [1, 2]}, "seriess": [{"title": "T"}, {"title": "U"}]}',),
                                 ('{"seriess": [{}]}',), (None,)], "body string")
-    v = parse_body(F.col("body"))
-    got = df.select(json_array_count(v, "$.response.data").alias("n"),
-                    json_first_or_default(v, "$.seriess", "title", "N/A").alias("t")).collect()
+    v = read_body(F.col("body"), "response struct<data: array<string>>, seriess array<struct<title: string>>")
+    got = df.select(array_count(v["response"]["data"]).alias("n"), first_or_default(v["seriess"], "title", "N/A").alias("t")).collect()
     assert [(r.n, r.t) for r in got] == [(0, "N/A"), (0, "N/A"), (0, "N/A"), (2, "T"), (0, "N/A"), (0, "N/A")]
+
+
+def test_only_one_complete_value_is_json(spark):
+    bodies = {"{}": True, "[]": True, " 1 ": True, '"x"': True, "null": True, '{"a":1,"a":2}': True, '{"a":[1,{"b":null}]}\n': True,
+              "": False, "{": False, '{"a":1} rest': False, '{"a":1}{"b":2}': False, "1 2": False, "1,2": False, "[1,2]]": False,
+              "<html>": False, '{"a":': False, "NaN": False, "{'a':1}": False, None: False}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.ok for r in df.select("body", is_json(F.col("body")).alias("ok")).collect()} == bodies
+
+
+def test_large_bodies_keep_their_records(spark):
+    from voltstar.plans.payloads import observations, sales_records
+
+    record = '{"period":"2024-01","stateid":"VA","sales":12.5,"note":"'
+    size = 40 << 20
+    body = F.concat(F.lit('{"response":{"data":[' + record), F.repeat(F.lit("x"), F.lit(size)), F.lit('"},{"period":"2024-02"}]}}'))
+    df = spark.range(1).select(F.col("id").alias("payload_id"), F.lit("retail_sales").alias("api"), F.lit(200).alias("http_status"), body.alias("body"))
+    assert [(r.record_index, r.period, r.sales and float(r.sales)) for r in sales_records(df).collect()] == [(0, "2024-01", 12.5), (1, "2024-02", None)]
+    values = ["1.5", "NaN", "inf", "12d", ".", "-2e3"]
+    text = '{"observations":[' + ",".join(f'{{"date":"2024-01-0{i + 1}","value":"{v}"}}' for i, v in enumerate(values)) + "]}"
+    series = spark.createDataFrame([(1, "econ_series", 200, text)], "payload_id long, api string, http_status int, body string")
+    assert [r.value for r in observations(series).collect()] == [1.5, None, None, None, None, -2000.0]

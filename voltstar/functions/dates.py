@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,3 +88,8 @@ def midnight_day(ts: Column) -> Column:
     """The date of a timestamp that falls exactly on midnight, else NULL."""
     day = F.to_date(ts)
     return F.when(ts == F.to_timestamp_ntz(day), day)
+
+
+def timestamp_literal(value: datetime) -> Column:
+    """``value`` as it reads, whatever time zone machine and session are in."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

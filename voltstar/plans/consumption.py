@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar.operators.contracts import add_reason, conform
-from voltstar.operators.keys import number_frozen, ordered_freeze
+from voltstar.operators.keys import next_key, number_frozen, ordered_freeze
 from voltstar.operators.relations import date_key_lookup
 from voltstar.operators.warehouse import FACT_ENERGY_CONSUMPTION
 from voltstar.plans.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_rows
@@ -99,11 +99,15 @@ def load_readings(lines: DataFrame, fact_path: str, quarantine_path: str,
 def load_consumption(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                      on_violation: str = "quarantine") -> DataFrame:
     """Load the folder's meter readings into the consumption fact of
-    ``warehouse`` and return the fact as written."""
+    ``warehouse`` and return the fact as written. Keys go on after those of
+    earlier loads."""
     from voltstar.session import scratch_path
+    from voltstar.sources.storage import path_exists
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    result = load_readings(consumption_lines(spark, source_dir), f"{warehouse}/fact_energy_consumption",
-                           f"{warehouse}/consumption_quarantine", on_violation)
+    fact_path = f"{warehouse}/fact_energy_consumption"
+    start = next_key(spark.read.parquet(fact_path), "consumption_id") if path_exists(spark, fact_path) else 1
+    result = load_readings(consumption_lines(spark, source_dir), fact_path, f"{warehouse}/consumption_quarantine",
+                           on_violation, start)
     return spark.read.parquet(result.table_path)
 
 

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltstar.functions.dates import timestamp_literal
 from voltstar.operators.contracts import conform
 from voltstar.operators.keys import next_key, number_frozen, ordered_freeze
 from voltstar.operators.warehouse import DIM_DATACENTERS
@@ -42,7 +43,7 @@ def number_facilities(lines: DataFrame, start: int, as_of) -> DataFrame:
 
 
 def _finish(numbered: DataFrame, as_of) -> DataFrame:
-    return numbered.withColumn("last_updated", F.lit(as_of).cast("timestamp_ntz")).select(*DIM_COLUMNS)
+    return numbered.withColumn("last_updated", timestamp_literal(as_of)).select(*DIM_COLUMNS)
 
 
 def facility_rejections(lines: DataFrame) -> DataFrame:
@@ -62,12 +63,13 @@ def latest_landing(raw: DataFrame):
 
 def load_facility_lines(lines: DataFrame, stored: DataFrame | None, table_path: str, quarantine_path: str,
                         as_of: datetime | None = None, on_violation: str = "quarantine",
-                        start: int | None = None) -> LoadResult:
+                        start: int | None = None, first_rows: DataFrame | None = None) -> LoadResult:
     """Append accepted lines to the facility dimension at ``table_path``.
 
     Keys continue after the largest key of ``stored`` (the rows already in
     the dimension) unless ``start`` is given. ``as_of`` defaults to the time captured once at the
-    start of the load. A strict load writes nothing if any line is rejected.
+    start of the load. ``first_rows``, if given, start the table before the
+    new rows. A strict load writes nothing if any line is rejected.
     """
     as_of = as_of or datetime.now()
     frozen = ordered_freeze(lines, LINE_KEY)
@@ -76,6 +78,8 @@ def load_facility_lines(lines: DataFrame, stored: DataFrame | None, table_path:
         raise RejectedRows(f"{audit['rejected']} facility lines break the dimension's rules")
     if start is None:
         start = next_key(stored, "datacenter_id") if stored is not None else 1
+    if first_rows is not None:
+        first_rows.select(*DIM_COLUMNS).write.mode("append").parquet(table_path)
     rows = _finish(number_frozen(frozen.where(F.col("status") == "loaded"), "datacenter_id", start), as_of)
     rows.write.mode("append").parquet(table_path)
     facility_rejections(frozen).write.mode("append").parquet(quarantine_path)
@@ -111,12 +115,11 @@ def load_facilities(spark: SparkSession, source_dir: str, as_of: datetime | None
     raw = read_table(spark, source_dir, "facility_rows")
     sites = read_table(spark, source_dir, "datacenter_sites")
     table_path = f"{warehouse}/dim_datacenters"
-    if not path_exists(spark, table_path):
-        sites.select(*DIM_COLUMNS).write.mode("append").parquet(table_path)
-    stored = spark.read.parquet(table_path)
+    started = path_exists(spark, table_path)
+    stored = spark.read.parquet(table_path) if started else sites
     first_new = next_key(stored, "datacenter_id")
     load_facility_lines(classify_facility_lines(raw), stored, table_path, f"{warehouse}/facility_quarantine",
-                        as_of or latest_landing(raw), on_violation, start=first_new)
+                        as_of or latest_landing(raw), on_violation, start=first_new, first_rows=None if started else sites)
     return spark.read.parquet(table_path).where(F.col("datacenter_id") >= first_new)
 
 

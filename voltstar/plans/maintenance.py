@@ -14,7 +14,7 @@ from voltstar.plans.calendar import build_calendar, calendar_rows
 from voltstar.plans.consumption import consumption_lines, number_consumption
 from voltstar.plans.prices import accepted_prices, number_prices, price_lines
 from voltstar.session import scratch_path
-from voltstar.sources.storage import clustered_write
+from voltstar.sources.storage import clustered_write, path_exists
 from voltstar.sources.tables import read_table
 
 
@@ -106,9 +106,15 @@ def merge_into(spark: SparkSession, current_path: str | None, batch: DataFrame,
 
 
 def merge_price_revisions(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge the folder's landed price lines into an empty current table."""
-    warehouse = warehouse or scratch_path(spark, "warehouse")
-    return merge_into(spark, None, revision_rows(price_lines(spark, source_dir)), f"{warehouse}/current_prices/v1")
+    """Merge the folder's landed price lines into the current table of
+    ``warehouse``, which starts empty. Each merge writes a new version, so a
+    merge that stops halfway leaves the one before it whole."""
+    base = f"{warehouse or scratch_path(spark, 'warehouse')}/current_prices"
+    version = 1
+    while path_exists(spark, f"{base}/v{version}/_SUCCESS"):
+        version += 1
+    return merge_into(spark, f"{base}/v{version - 1}" if version > 1 else None,
+                      revision_rows(price_lines(spark, source_dir)), f"{base}/v{version}")
 
 
 def landing_audit(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def align_to(df: DataFrame, table: Table) -> DataFrame:
     """Columns of ``table`` by name and type; omitted columns take their
     default (an explicit NULL stays NULL); extra columns are an error."""

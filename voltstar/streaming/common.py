@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltstar.sources.storage import path_exists
+from voltstar.sources.storage import is_folder, path_exists
 
 BATCH_COLUMN = "batch_id"
 
 
 def landed_stream(spark: SparkSession, folder: str, pattern: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``pattern``,
-    oldest first, with the schema of the files already there."""
+    oldest first, with the schema of the files already there. If ``pattern``
+    names a table stored as a folder of files, those files are streamed."""
+    if is_folder(spark, f"{folder}/{pattern}"):
+        folder, pattern = f"{folder}/{pattern}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltstar.functions.dates import timestamp_literal
 from voltstar.operators.keys import next_key, number_frozen, ordered_freeze
 from voltstar.plans.facilities import DIM_COLUMNS, LINE_KEY, classify_facility_lines, facility_rejections
 from voltstar.session import scratch_path
@@ -36,7 +37,7 @@ def load_landings(spark: SparkSession, raw: DataFrame, stored: DataFrame, locati
                .agg(F.max("landed_at").alias("t")).first()["t"])
         if cut is None:
             return 0
-        pending = pending.where(F.col("landed_at") <= F.lit(cut))
+        pending = pending.where(F.col("landed_at") <= timestamp_literal(cut))
     loaded_before = 0 if done is None else int(done.agg(F.sum("loaded")).first()[0] or 0)
     start = next_key(stored, "datacenter_id") + loaded_before
     frozen = ordered_freeze(classify_facility_lines(pending), LINE_KEY)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltstar.functions.dates import timestamp_literal
 from voltstar.operators.relations import bounded_broadcast
 from voltstar.plans.calendar import build_calendar, calendar_rows
 from voltstar.plans.prices import LINE_KEY, classify_price_lines
@@ -63,7 +64,7 @@ def start_monthly_sales(spark: SparkSession, folder: str, pattern: str, location
         if clock is None:
             return
         partials = spark.read.parquet(f"{location}/partials").where(F.col("batch_id") <= batch_id)
-        closing = month_totals(partials).where(_deadline(F.col("month"), limit_days) <= F.lit(clock))
+        closing = month_totals(partials).where(_deadline(F.col("month"), limit_days) <= timestamp_literal(clock))
         emitted = read_batches(spark, f"{location}/closed")
         if emitted is not None:
             closing = closing.join(earlier(emitted, batch_id).select(*KEY), KEY, "left_anti")
