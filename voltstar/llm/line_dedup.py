@@ -87,7 +87,7 @@ def repeated_lines_filter(texts: DataFrame, bits: int) -> bytes:
     parts = texts.select("text").mapInArrow(fill, _FILTER_ROW)
     for tasks in (16, 1):
         parts = parts.repartition(tasks).mapInArrow(merge, _FILTER_ROW)
-    return bytes(parts.first()["twice"])
+    return bytes(parts.collect()[0]["twice"])
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False, id_column: str = "doc_id",
