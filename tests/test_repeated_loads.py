@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltstar.functions.dates import timestamp_literal
-from voltstar.plans import consumption, facilities, maintenance
+from voltstar.plans import consumption, facilities, maintenance, price_reports, regions
 from voltstar.plans.prices import RejectedRows
 from voltstar.sources.storage import path_exists
 from voltstar.sources.tables import read_table
@@ -55,3 +55,16 @@ def test_time_literals_ignore_the_time_zone(spark):
 def test_streams_read_tables_of_several_files(spark, source, tmp_dir, name, job):
     read_table(spark, source, name).repartition(3).write.parquet(f"{tmp_dir}/{name}.parquet")
     assert sorted(map(str, job(spark, tmp_dir).collect())) == sorted(map(str, job(spark, source).collect()))
+
+
+def test_stored_region_names_are_rejected(spark, source, tmp_dir):
+    first = sorted(map(str, regions.load_grid_regions(spark, source, warehouse=tmp_dir).collect()))
+    assert first and sorted(map(str, regions.load_grid_regions(spark, source, warehouse=tmp_dir).collect())) == first
+
+
+def test_exactly_five_deviations_is_no_outlier(spark):
+    prices = spark.createDataFrame([(i, "VA", "RES", p) for i, p in enumerate(["10", "9.9", "10.1", "9.9", "10.1", "10", "10.5", "10.5001"])],
+                                   "price_id long, region string, sector string, p string")
+    cents = prices.withColumn("price_cents_per_kwh", F.col("p").cast("decimal(10,4)"))
+    assert price_reports.outlier_flags(cents.where("price_id < 7")).collect() == []
+    assert [r.price_id for r in price_reports.outlier_flags(cents.where("price_id <> 6")).collect()] == [7]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,13 +173,16 @@ def outlier_flags(fact: DataFrame, k: float = 5.0) -> DataFrame:
     """Rows more than ``k`` median absolute deviations from their series
     median (exact medians; the mean of the two middle values when even)."""
     priced = fact.where(F.col("price_cents_per_kwh").isNotNull())
-    medians = _series_stats(priced, F.median("price_cents_per_kwh").cast("double").alias("median_cents"))
-    with_median = _on_series(priced, medians)
-    dev = F.abs(F.col("price_cents_per_kwh").cast("double") - F.col("median_cents"))
-    mads = _series_stats(with_median, F.median(dev).alias("mad_cents"))
-    joined = _on_series(with_median, mads)
-    return joined.where(dev > F.lit(k) * F.col("mad_cents")).select(
-        "price_id", "region", "sector", "price_cents_per_kwh", "median_cents", "mad_cents")
+    # Prices have four decimals, so a mean of two has five and one of two
+    # deviations six: all are exact as decimals, as is the comparison.
+    medians = _series_stats(priced, F.median("price_cents_per_kwh").cast("decimal(20,5)").alias("_median"))
+    deviating = _on_series(priced, medians).withColumn(
+        "_deviation", F.abs(F.col("price_cents_per_kwh").cast("decimal(20,5)") - F.col("_median")))
+    mads = _series_stats(deviating, F.median("_deviation").cast("decimal(20,6)").alias("_mad"))
+    far = F.col("_deviation") > F.lit(Decimal(str(k))) * F.col("_mad")
+    return _on_series(deviating, mads).where(far).select(
+        "price_id", "region", "sector", "price_cents_per_kwh", F.col("_median").cast("double").alias("median_cents"),
+        F.col("_mad").cast("double").alias("mad_cents"))
 
 
 def price_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,12 +29,19 @@ def accepted_regions(lines: DataFrame) -> DataFrame:
 
 
 def load_grid_regions(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write the energy region dimension and its quarantine; return the
-    dimension as written."""
+    """Append to the energy region dimension and its quarantine; return the
+    dimension as written. A name that is stored already is rejected."""
     from voltstar.session import freeze, scratch_path
+    from voltstar.sources.storage import path_exists
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    lines = freeze(region_lines(spark, source_dir))
-    accepted_regions(lines).write.mode("append").parquet(f"{warehouse}/dim_energy_regions")
+    table_path = f"{warehouse}/dim_energy_regions"
+    lines = region_lines(spark, source_dir)
+    if path_exists(spark, table_path):
+        stored = spark.read.parquet(table_path).select("region_name").distinct().withColumn("_stored", F.lit(True))
+        known = lines.join(stored, "region_name", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
+        lines = add_reason(known, "_stored", "region_name_stored")
+    lines = freeze(lines)
+    accepted_regions(lines).write.mode("append").parquet(table_path)
     lines.where(F.size("reasons") > 0).select("region_id", "region_name", "reasons") \
         .write.mode("append").parquet(f"{warehouse}/region_quarantine")
     return lines.sparkSession.read.parquet(f"{warehouse}/dim_energy_regions")
