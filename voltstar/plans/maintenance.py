@@ -12,7 +12,7 @@ from voltstar.operators.groups import connected_groups
 from voltstar.operators.relations import bounded_broadcast, cascade_delete
 from voltstar.plans.calendar import build_calendar, calendar_rows
 from voltstar.plans.consumption import consumption_lines, number_consumption
-from voltstar.plans.prices import accepted_prices, number_prices, price_lines
+from voltstar.plans.prices import number_prices, price_lines
 from voltstar.session import scratch_path
 from voltstar.sources.storage import clustered_write, path_exists
 from voltstar.sources.tables import read_table
