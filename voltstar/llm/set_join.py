@@ -1,13 +1,13 @@
 """Documents whose sets of word shingles are nearly equal.
 
-The join is exact and splits sets by size. Two similar small sets differ in
+The join splits sets by size and finds every candidate. Two similar small sets differ in
 so few shingles that both hold one large common subset, so every small set
 lists its subsets of that size. A large set would have too many; it is cut
 into more parts than two similar sets can have differences, so one part at
 least is the same in both. Equal subsets and equal parts put documents into
 families of possible matches. Passages that many documents share make some
 families large, so sketches of 64 bytes first split them into those that can
-match. Inside a family, blocks of sets are compared
+match; that gives up a pair at the very threshold once in three million. Inside a family, blocks of sets are compared
 through inverted lists of their shingles, and only links to the first match
 are kept, so a large group of near copies yields one row per document and
 not one per pair. Equal sets count as one throughout.
