@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltstar.llm.decisions import document_key, documents_except
 from voltstar.llm.words import grams_of, pieces, words_of
-from voltstar.operators.relations import bounded_broadcast
 from voltstar.sources.scratch import Scratch
 from voltstar.sources.tables import read_table
 
@@ -170,5 +170,6 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
-    held = benchmark_matches(docs, read_table(spark, source_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(bounded_broadcast(held, held.count()), "doc_id", "left_anti")
+    held = benchmark_matches(docs.select(document_key().alias("doc"), "text"), read_table(spark, source_dir, "benchmark"),
+                             id_column="doc")
+    return documents_except(docs, held.select("doc").distinct())

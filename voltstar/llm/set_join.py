@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltstar.llm.decisions import document_key, documents_except
 from voltstar.llm.links import links_within_groups
 from voltstar.llm.words import grams_of, mix, pieces, words_of
 from voltstar.operators.components import link_components
@@ -274,6 +275,14 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without near copies: of each class of documents that share
-    80 of 100 five-word shingles, the one with the smallest id stays."""
-    classes = join_similar_sets(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(classes.distinct(), "doc_id", "left_anti")
+    80 of 100 five-word shingles, the one with the smallest id stays. Of a row
+    that is stored several times one stays. Texts without words all stay."""
+    classes = join_similar_sets(docs.select(document_key().alias("doc"), "text"), id_column="doc")
+    found = Scratch(spark, "near-duplicates").store(
+        classes.where("n_links > 0").groupBy("doc").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("times"))
+        .where("doc <> first or times > 1"))
+    once = documents_except(docs, found)
+    repeated = found.where("doc = first")
+    if repeated.isEmpty():
+        return once
+    return once.union(documents_except(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

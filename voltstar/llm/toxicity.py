@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltstar.llm.decisions import document_key, documents_except
 from voltstar.llm.labelled import is_held_out, training_sample
 from voltstar.llm.words import LOWER, byte_view, pieces
 from voltstar.sources.scratch import Scratch
@@ -173,19 +174,22 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id and ``toxic_score`` (0 to 1) of every row of ``docs``.
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                   key_column: str | None = None) -> DataFrame:
+    """The id (or ``key_column``) and ``toxic_score`` (0 to 1) of every row of
+    ``docs``.
 
     Learns from the rows of ``labels`` that are not held out. A null or empty
     text has no hits and the score of such documents. Without labelled
     documents of both kinds every score is 0. Repeated rows score alike.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    sample = scratch.store(training_sample(texts.withColumnRenamed("id", "doc_id"), labels, "toxic"))
+    key, text = key_column or id_column, F.coalesce(F.col(text_column), F.lit("")).alias("text")
+    texts = docs.select(F.col(key).alias("id"), text)
+    sample = scratch.store(training_sample(docs.select(F.col(id_column).alias("doc_id"), text), labels, "toxic"))
     terms = learn_terms(sample)
     if not terms:
-        return texts.select(F.col("id").alias(id_column), F.lit(0.0).alias("toxic_score"))
+        return texts.select(F.col("id").alias(key), F.lit(0.0).alias("toxic_score"))
     context = docs.sparkSession.sparkContext
     automaton = context.broadcast(TermAutomaton(terms))
 
@@ -203,7 +207,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(1 / (1 + np.exp(-np.clip(found, -30, 30))))],
                                              names=["id", "toxic_score"])
 
-    return texts.mapInArrow(score, f"id {texts.schema['id'].dataType.simpleString()}, toxic_score double").withColumnRenamed("id", id_column)
+    return texts.mapInArrow(score, f"id {texts.schema['id'].dataType.simpleString()}, toxic_score double").withColumnRenamed("id", key)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,6 +220,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that score below 0.5."""
     scratch = Scratch(spark, "toxic-documents")
-    toxic = scratch.store(score_toxicity(docs, read_table(spark, source_dir, "labels")).where("toxic_score >= 0.5")
-                          .select("doc_id").distinct())
-    return docs.join(toxic, "doc_id", "left_anti")
+    scored = score_toxicity(docs.select("doc_id", "text", document_key().alias("doc")), read_table(spark, source_dir, "labels"),
+                            key_column="doc")
+    return documents_except(docs, scratch.store(scored.where("toxic_score >= 0.5").select("doc").distinct()))
