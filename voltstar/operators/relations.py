@@ -48,12 +48,6 @@ def fk_orphans(child: DataFrame, parent: DataFrame, keys: list[str],
     return child.where(_present(keys)).join(parents, keys, "left_anti").select(*child.columns)
 
 
-def with_parent(child: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
-    """Child rows whose key has a parent (the rows a foreign key keeps)."""
-    parents = parent.select(*keys).distinct()
-    return child.join(parents, keys, "left_semi").select(*child.columns)
-
-
 def cascade_delete(children: dict[str, DataFrame], deleted: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
     """Remove from each child every row whose key is among the deleted keys.
 
@@ -61,11 +55,3 @@ def cascade_delete(children: dict[str, DataFrame], deleted: DataFrame, keys: lis
     """
     gone = deleted.select(*keys).distinct()
     return {name: df.join(gone, keys, "left_anti").select(*df.columns) for name, df in children.items()}
-
-
-def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, list[str], int | None]]) -> DataFrame:
-    """Inner-join a fact to each ``(dimension, keys, row_bound)`` in turn."""
-    out = fact
-    for dim, keys, bound in dimensions:
-        out = out.join(bounded_broadcast(dim, bound), keys, "inner")
-    return out

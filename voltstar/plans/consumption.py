@@ -19,22 +19,27 @@ from voltstar.operators.relations import date_key_lookup
 from voltstar.operators.warehouse import FACT_ENERGY_CONSUMPTION
 from voltstar.plans.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_rows
 from voltstar.plans.prices import LoadResult, RejectedRows
+from voltstar.sources.storage import append_by_name, path_exists
 from voltstar.sources.tables import read_table, spread
 
 FACT_COLUMNS = FACT_ENERGY_CONSUMPTION.names
 
 
-def classify_readings(readings: DataFrame, sites: DataFrame, calendar: DataFrame,
+def classify_readings(readings: DataFrame, sites: DataFrame | None, calendar: DataFrame,
                       calendar_bound: int | None = None) -> DataFrame:
     """One row per distinct reading with conformed fact columns (no key),
-    ``reasons`` and ``status`` (loaded, unmatched or rejected)."""
+    ``reasons`` and ``status`` (loaded, unmatched or rejected). Without
+    ``sites`` the facility is not checked."""
     # A resent reading repeats the whole row, so whole-row distinct keeps
     # each reading_id once. It plans as a hash aggregate with no buffer,
     # where keeping one row per reading_id would need a sort-based one.
     distinct = readings.distinct()
     looked = date_key_lookup(distinct, calendar, "reading_ts", calendar_rows=calendar_bound)
-    known = sites.select("datacenter_id").distinct().withColumn("_known", F.lit(True))
-    joined = looked.join(known, "datacenter_id", "left")
+    if sites is None:
+        joined = looked.withColumn("_known", F.lit(True))
+    else:
+        known = sites.select("datacenter_id").distinct().withColumn("_known", F.lit(True))
+        joined = looked.join(known, "datacenter_id", "left")
     conformed = conform(joined, FACT_ENERGY_CONSUMPTION, exclude=("consumption_id",),
                         keep=("reading_id", "_known"))
     flagged = conformed.withColumn(
@@ -47,10 +52,11 @@ def classify_readings(readings: DataFrame, sites: DataFrame, calendar: DataFrame
     return with_reasons.withColumn("status", status).withColumn("reasons", reasons)
 
 
-def consumption_lines(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def consumption_lines(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+                      check_sites: bool = True) -> DataFrame:
     calendar = build_calendar(spark, start, end)
     return classify_readings(spread(read_table(spark, source_dir, "energy_readings"), "reading_id"),
-                             read_table(spark, source_dir, "datacenter_sites"),
+                             read_table(spark, source_dir, "datacenter_sites") if check_sites else None,
                              calendar, calendar_rows(start, end))
 
 
@@ -89,7 +95,7 @@ def load_readings(lines: DataFrame, fact_path: str, quarantine_path: str,
     if on_violation == "fail" and audit["rejected"]:
         raise RejectedRows(f"{audit['rejected']} readings break the fact's rules")
     fact = number_frozen(frozen.where(F.col("status") == "loaded"), "consumption_id", start).select(*FACT_COLUMNS)
-    fact.write.mode("append").parquet(fact_path)
+    append_by_name(fact, FACT_ENERGY_CONSUMPTION, fact_path)
     consumption_rejections(frozen).write.mode("append").parquet(quarantine_path)
     return LoadResult(fact_path, quarantine_path, audit)
 
@@ -102,7 +108,6 @@ def load_consumption(spark: SparkSession, source_dir: str, warehouse: str | None
     ``warehouse`` and return the fact as written. Keys go on after those of
     earlier loads."""
     from voltstar.session import scratch_path
-    from voltstar.sources.storage import path_exists
     warehouse = warehouse or scratch_path(spark, "warehouse")
     fact_path = f"{warehouse}/fact_energy_consumption"
     start = next_key(spark.read.parquet(fact_path), "consumption_id") if path_exists(spark, fact_path) else 1
@@ -111,11 +116,6 @@ def load_consumption(spark: SparkSession, source_dir: str, warehouse: str | None
     return spark.read.parquet(result.table_path)
 
 
-def consumption_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The consumption fact with keys, without writing it."""
-    return number_consumption(consumption_lines(spark, source_dir))
-
-
 def consumption_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct readings the load rejects, with every rule each one breaks."""
     return consumption_rejections(consumption_lines(spark, source_dir))

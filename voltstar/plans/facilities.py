@@ -19,7 +19,8 @@ from voltstar.operators.contracts import conform
 from voltstar.operators.keys import next_key, number_frozen, ordered_freeze
 from voltstar.operators.warehouse import DIM_DATACENTERS
 from voltstar.plans.prices import LoadResult, RejectedRows
-from voltstar.sources.tables import read_table
+from voltstar.sources.storage import append_by_name, path_exists
+from voltstar.sources.tables import read_landed, read_table
 
 LINE_KEY = ["landed_at", "src_file", "src_line"]
 RENAMES = {"city": "location_city", "state": "location_state", "renewable_pct": "renewable_energy_pct"}
@@ -36,12 +37,6 @@ def classify_facility_lines(raw: DataFrame) -> DataFrame:
     return conformed.withColumn("status", status)
 
 
-def number_facilities(lines: DataFrame, start: int, as_of) -> DataFrame:
-    """Accepted lines as dimension rows keyed from ``start`` in line order."""
-    frozen = ordered_freeze(lines.where(F.col("status") == "loaded"), LINE_KEY)
-    return _finish(number_frozen(frozen, "datacenter_id", start), as_of)
-
-
 def _finish(numbered: DataFrame, as_of) -> DataFrame:
     return numbered.withColumn("last_updated", timestamp_literal(as_of)).select(*DIM_COLUMNS)
 
@@ -81,21 +76,13 @@ def load_facility_lines(lines: DataFrame, stored: DataFrame | None, table_path:
     if first_rows is not None:
         first_rows.select(*DIM_COLUMNS).write.mode("append").parquet(table_path)
     rows = _finish(number_frozen(frozen.where(F.col("status") == "loaded"), "datacenter_id", start), as_of)
-    rows.write.mode("append").parquet(table_path)
+    append_by_name(rows, DIM_DATACENTERS, table_path)
     facility_rejections(frozen).write.mode("append").parquet(quarantine_path)
     return LoadResult(table_path, quarantine_path, audit)
 
 
 def facility_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return classify_facility_lines(read_table(spark, source_dir, "facility_rows"))
-
-
-def loaded_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows the facility load appends after the stored sites of a folder,
-    stamped with the newest landing time."""
-    raw = read_table(spark, source_dir, "facility_rows")
-    sites = read_table(spark, source_dir, "datacenter_sites")
-    return number_facilities(classify_facility_lines(raw), next_key(sites, "datacenter_id"), latest_landing(raw))
+    return classify_facility_lines(read_landed(spark, source_dir, "facility_rows"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -110,9 +97,8 @@ def load_facilities(spark: SparkSession, source_dir: str, as_of: datetime | None
     newest landing time, so a rerun stamps the same value.
     """
     from voltstar.session import scratch_path
-    from voltstar.sources.storage import path_exists
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    raw = read_table(spark, source_dir, "facility_rows")
+    raw = read_landed(spark, source_dir, "facility_rows")
     sites = read_table(spark, source_dir, "datacenter_sites")
     table_path = f"{warehouse}/dim_datacenters"
     started = path_exists(spark, table_path)

@@ -14,7 +14,7 @@ from voltstar.plans.calendar import build_calendar, calendar_rows
 from voltstar.plans.consumption import consumption_lines, number_consumption
 from voltstar.plans.prices import number_prices, price_lines
 from voltstar.session import scratch_path
-from voltstar.sources.storage import clustered_write, path_exists
+from voltstar.sources.storage import grid_write, path_exists
 from voltstar.sources.tables import read_table
 
 
@@ -67,9 +67,10 @@ def cascade_delete_sites(spark: SparkSession, source_dir: str, condition: str =
 
 def clustered_price_write(spark: SparkSession, source_dir: str, location: str | None = None,
                           files: int | None = None) -> DataFrame:
-    """Write the price fact clustered by date_id then region; read it back."""
+    """Write the price fact in files that each cover few dates and few regions,
+    ordered by date_id and then region; read it back."""
     location = location or scratch_path(spark, "fact_electricity_prices")
-    clustered_write(number_prices(price_lines(spark, source_dir)), location, ["date_id", "region"], files=files)
+    grid_write(number_prices(price_lines(spark, source_dir)), location, "date_id", "region", files)
     return spark.read.parquet(location)
 
 

@@ -27,7 +27,8 @@ from voltstar.operators.keys import number_frozen, ordered_freeze
 from voltstar.operators.relations import date_key_lookup
 from voltstar.operators.warehouse import FACT_ELECTRICITY_PRICES
 from voltstar.plans.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_rows
-from voltstar.sources.tables import read_table, spread
+from voltstar.sources.storage import append_by_name
+from voltstar.sources.tables import read_landed, spread
 
 LINE_KEY = ["landed_at", "src_file", "src_line"]
 FACT_COLUMNS = FACT_ELECTRICITY_PRICES.names
@@ -70,7 +71,7 @@ def classify_price_lines(raw: DataFrame, calendar: DataFrame, calendar_bound: in
 def price_lines(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Classified lines of the landed ``price_rows`` table of a folder."""
     calendar = build_calendar(spark, start, end)
-    return classify_price_lines(spread(read_table(spark, source_dir, "price_rows"), *LINE_KEY), calendar,
+    return classify_price_lines(spread(read_landed(spark, source_dir, "price_rows"), *LINE_KEY), calendar,
                                 calendar_rows(start, end))
 
 
@@ -137,7 +138,7 @@ def load_price_lines(lines: DataFrame, fact_path: str, quarantine_path: str,
     if start is None:
         start = _next_stored_key(spark, fact_path, "price_id")
     fact = number_frozen(frozen.where(F.col("status") == "loaded"), "price_id", start).select(*FACT_COLUMNS)
-    fact.write.mode("append").parquet(fact_path)
+    append_by_name(fact, FACT_ELECTRICITY_PRICES, fact_path)
     price_rejections(frozen).write.mode("append").parquet(quarantine_path)
     spark.createDataFrame([(start + int(audit["loaded"]),)], "next_key long") \
         .write.mode("append").parquet(_key_log(fact_path))

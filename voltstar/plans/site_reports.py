@@ -14,22 +14,34 @@ from voltstar.sources.tables import read_table
 SITE_COLUMNS = ["name", "company", "location_state", "is_ai_focused", "capacity_mw"]
 
 
-def consumption_view(spark: SparkSession, source_dir: str, keyed: bool = False) -> DataFrame:
-    """Loaded consumption rows with facility and calendar attributes.
+def _with_days(fact: DataFrame) -> DataFrame:
+    calendar = build_calendar(fact.sparkSession).select("date_id", "full_date", "year", "month", "is_weekend")
+    return fact.join(bounded_broadcast(calendar, calendar_rows()), "date_id")
 
-    Every loaded row names a stored facility and a calendar day, so the
-    inner joins keep every fact row exactly once (facility keys are unique).
+
+def usage_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid readings with calendar attributes, of unknown facilities too.
+
+    One facility can hold a third of all readings. So reports reduce these
+    rows to one per facility and period, which combines them where they are
+    read, and only then look the facilities up.
     """
-    lines = consumption_lines(spark, source_dir)
-    fact = number_consumption(lines) if keyed else accepted_consumption(lines)
-    sites = read_table(spark, source_dir, "datacenter_sites").select("datacenter_id", *SITE_COLUMNS)
-    calendar = build_calendar(spark).select("date_id", "full_date", "year", "month", "is_weekend")
-    return fact.join(sites, "datacenter_id").join(bounded_broadcast(calendar, calendar_rows()), "date_id")
+    return _with_days(accepted_consumption(consumption_lines(spark, source_dir, check_sites=False)))
+
+
+def stored_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "datacenter_sites")
+
+
+def of_sites(totals: DataFrame, sites: DataFrame) -> DataFrame:
+    """Rows whose facility is stored."""
+    return totals.join(sites.select("datacenter_id"), "datacenter_id", "left_semi")
 
 
 def consumption_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The consumption fact with facility and calendar attributes."""
-    return consumption_view(spark, source_dir, keyed=True).select(
+    fact = number_consumption(consumption_lines(spark, source_dir))
+    return _with_days(fact.join(stored_sites(spark, source_dir).select("datacenter_id", *SITE_COLUMNS), "datacenter_id")).select(
         "consumption_id", "datacenter_id", "energy_consumed_mwh", "renewable_energy_mwh", "pue_ratio",
         *SITE_COLUMNS, "full_date", "year", "month", "is_weekend")
 
@@ -38,9 +50,9 @@ def _sum25(c: str):
     return F.sum(c).cast("decimal(25,2)")
 
 
-def monthly_by_site(view: DataFrame) -> DataFrame:
+def monthly_by_site(usage: DataFrame) -> DataFrame:
     both = F.col("energy_consumed_mwh").isNotNull() & F.col("renewable_energy_mwh").isNotNull()
-    grouped = view.groupBy("datacenter_id", "year", "month").agg(
+    grouped = usage.groupBy("datacenter_id", "year", "month").agg(
         F.count(F.lit(1)).alias("days"),
         _sum25("energy_consumed_mwh").alias("energy_mwh"),
         _sum25("renewable_energy_mwh").alias("renewable_mwh"),
@@ -54,11 +66,12 @@ def monthly_by_site(view: DataFrame) -> DataFrame:
 
 def consumption_monthly_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly energy, renewable share and mean PUE per facility."""
-    return monthly_by_site(consumption_view(spark, source_dir))
+    return of_sites(monthly_by_site(usage_days(spark, source_dir)), stored_sites(spark, source_dir))
 
 
-def energy_share(view: DataFrame) -> DataFrame:
-    yearly = (view.groupBy("company", "year").agg(_sum25("energy_consumed_mwh").alias("energy_mwh"))
+def energy_share(usage: DataFrame, sites: DataFrame) -> DataFrame:
+    by_site = usage.groupBy("datacenter_id", "year").agg(F.sum("energy_consumed_mwh").alias("energy_consumed_mwh"))
+    yearly = (by_site.join(sites.select("datacenter_id", "company"), "datacenter_id").groupBy("company", "year").agg(_sum25("energy_consumed_mwh").alias("energy_mwh"))
               .where(F.col("energy_mwh").isNotNull()))
     totals = yearly.groupBy(F.col("year").alias("_y")).agg(F.sum("energy_mwh").alias("_total"))
     share = F.when(F.col("_total") != 0, F.col("energy_mwh").cast("double") / F.col("_total").cast("double"))
@@ -67,12 +80,12 @@ def energy_share(view: DataFrame) -> DataFrame:
 
 def company_energy_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each company's yearly energy and its share of that year's total."""
-    return energy_share(consumption_view(spark, source_dir))
+    return energy_share(usage_days(spark, source_dir), stored_sites(spark, source_dir))
 
 
-def energy_cost(view: DataFrame, prices: DataFrame, sector: str = "commercial") -> DataFrame:
-    monthly = view.groupBy("datacenter_id", "year", "month").agg(
-        F.first("location_state").alias("location_state"), _sum25("energy_consumed_mwh").alias("energy_mwh"))
+def energy_cost(usage: DataFrame, sites: DataFrame, prices: DataFrame, sector: str = "commercial") -> DataFrame:
+    monthly = (usage.groupBy("datacenter_id", "year", "month").agg(_sum25("energy_consumed_mwh").alias("energy_mwh"))
+               .join(sites.select("datacenter_id", "location_state"), "datacenter_id"))
     rates = (prices.where(F.lower(F.trim("sector")) == sector)
              .groupBy(F.col("region").alias("_region"), F.col("year").alias("_year"), F.col("month").alias("_month"))
              .agg(F.avg(F.col("price_cents_per_kwh").cast("double")).alias("avg_price_cents")))
@@ -86,7 +99,7 @@ def energy_cost(view: DataFrame, prices: DataFrame, sector: str = "commercial")
 def site_energy_cost(spark: SparkSession, source_dir: str, sector: str = "commercial") -> DataFrame:
     """Monthly electricity cost per facility at its state's mean price."""
     from voltstar.plans.price_reports import price_view
-    return energy_cost(consumption_view(spark, source_dir), price_view(spark, source_dir), sector)
+    return energy_cost(usage_days(spark, source_dir), stored_sites(spark, source_dir), price_view(spark, source_dir), sector)
 
 
 def capacity_subsidy(sites: DataFrame, subsidies: DataFrame) -> DataFrame:
@@ -109,22 +122,22 @@ def state_capacity_subsidy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_weekend_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean daily energy per facility on weekdays and on weekends."""
-    view = consumption_view(spark, source_dir)
-    return view.groupBy("datacenter_id", "is_weekend").agg(
+    usage = usage_days(spark, source_dir).groupBy("datacenter_id", "is_weekend").agg(
         F.count(F.lit(1)).alias("days"), F.avg(F.col("energy_consumed_mwh").cast("double")).alias("avg_energy_mwh"))
+    return of_sites(usage, stored_sites(spark, source_dir))
 
 
-def top_sites(view: DataFrame, n: int = 10) -> DataFrame:
-    yearly = (view.groupBy("year", "datacenter_id").agg(_sum25("energy_consumed_mwh").alias("energy_mwh"))
+def top_sites(usage: DataFrame, sites: DataFrame, n: int = 10) -> DataFrame:
+    yearly = (usage.groupBy("year", "datacenter_id").agg(_sum25("energy_consumed_mwh").alias("energy_mwh"))
               .where(F.col("energy_mwh").isNotNull()))
-    ranked = top_n_per_group(yearly, ["year"], [F.desc("energy_mwh"), F.asc("datacenter_id")], n,
+    ranked = top_n_per_group(of_sites(yearly, sites), ["year"], [F.desc("energy_mwh"), F.asc("datacenter_id")], n,
                              spread="datacenter_id")
     return ranked.select("year", "rank", "datacenter_id", "energy_mwh")
 
 
 def top_sites_by_energy(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each year, the ten facilities that used the most energy."""
-    return top_sites(consumption_view(spark, source_dir))
+    return top_sites(usage_days(spark, source_dir), stored_sites(spark, source_dir))
 
 
 def gaps_in_readings(readings: DataFrame) -> DataFrame:
@@ -155,8 +168,9 @@ def capacity_grid_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return grid_cells(read_table(spark, source_dir, "datacenter_sites"))
 
 
-def measured_against_outlook(view: DataFrame, outlook: DataFrame) -> DataFrame:
-    measured = view.groupBy("year").agg((F.sum("energy_consumed_mwh").cast("double") / 1_000_000).alias("measured_twh"))
+def measured_against_outlook(usage: DataFrame, sites: DataFrame, outlook: DataFrame) -> DataFrame:
+    by_site = usage.groupBy("datacenter_id", "year").agg(F.sum("energy_consumed_mwh").alias("energy_consumed_mwh"))
+    measured = of_sites(by_site, sites).groupBy("year").agg((F.sum("energy_consumed_mwh").cast("double") / 1_000_000).alias("measured_twh"))
     out = outlook.select(F.col("year").alias("_year"), F.col("us_dc_consumption_twh").alias("outlook_twh"), "data_type")
     joined = measured.join(out, F.col("year") == F.col("_year"), "full_outer")
     coverage = F.when(F.col("outlook_twh") != 0, F.col("measured_twh") / F.col("outlook_twh").cast("double"))
@@ -166,11 +180,11 @@ def measured_against_outlook(view: DataFrame, outlook: DataFrame) -> DataFrame:
 
 def measured_vs_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measured facility energy per year against the national outlook."""
-    return measured_against_outlook(consumption_view(spark, source_dir),
+    return measured_against_outlook(usage_days(spark, source_dir), stored_sites(spark, source_dir),
                                     read_table(spark, source_dir, "outlook_consumption"))
 
 
-def renewable_gap(view: DataFrame, sites: DataFrame) -> DataFrame:
+def renewable_gap(usage: DataFrame, sites: DataFrame) -> DataFrame:
     """Per facility and year: metered days, the declared renewable
     percentage and the metered one (renewable over consumed energy, over
     days reporting both), and metered minus declared.
@@ -179,7 +193,7 @@ def renewable_gap(view: DataFrame, sites: DataFrame) -> DataFrame:
     facility attributes join, so the join never sees raw readings.
     """
     both = F.col("energy_consumed_mwh").isNotNull() & F.col("renewable_energy_mwh").isNotNull()
-    yearly = view.groupBy("datacenter_id", "year").agg(
+    yearly = usage.groupBy("datacenter_id", "year").agg(
         F.count(F.lit(1)).alias("days"),
         F.sum(F.when(both, F.col("renewable_energy_mwh"))).alias("_ren"),
         F.sum(F.when(both, F.col("energy_consumed_mwh"))).alias("_en"))
@@ -193,8 +207,7 @@ def renewable_gap(view: DataFrame, sites: DataFrame) -> DataFrame:
 def site_renewable_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each facility's declared renewable share against the share its meter
     readings report, per year."""
-    return renewable_gap(consumption_view(spark, source_dir),
-                         read_table(spark, source_dir, "datacenter_sites"))
+    return renewable_gap(usage_days(spark, source_dir), stored_sites(spark, source_dir))
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from voltstar.operators.contracts import NO_DEFAULT, Table
 
 
+ROWS_PER_FILE = 4_000_000
+LEAST_FILES = 16
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -46,6 +50,22 @@ def append_by_name(df: DataFrame, table: Table, path: str) -> int:
     return int(observation.get["rows"])
 
 
+def grid_write(df: DataFrame, path: str, first: str, second: str, files: int | None = None) -> None:
+    """Write ``df`` so that filters on either column skip most files.
+
+    ``first``, a number, is cut into about as many ranges as the square root of
+    the number of files, and each range is cut by ``second``. So a file covers
+    a narrow range of both, and its Parquet statistics say so. Without
+    ``files``, a file holds up to ``ROWS_PER_FILE`` rows and there are at least
+    ``LEAST_FILES``.
+    """
+    files = files or max(LEAST_FILES, -(-df.count() // ROWS_PER_FILE))
+    slices = max(1, round(files ** 0.5))
+    edges = sorted(set(df.approxQuantile(first, [i / slices for i in range(1, slices)], 0.001)))
+    of_row = sum((F.when(F.col(first) > edge, 1).otherwise(0) for edge in edges), F.lit(0))
+    df.repartitionByRange(files, of_row, second, first).sortWithinPartitions(first, second).write.mode("overwrite").parquet(path)
+
+
 def clustered_write(df: DataFrame, path: str, sort_by: list[str], partition_by: tuple[str, ...] = (),
                     files: int | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` so that each file covers a narrow range of ``sort_by``.

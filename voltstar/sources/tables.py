@@ -32,13 +32,30 @@ def csv_scan(spark: SparkSession, path: str, types: dict[str, str] | None = None
            .option("multiLine", multiline).option("inferSchema", False).csv(path))
     cols = []
     for name in raw.columns:
-        c = F.when(~F.col(name).isin(*MISSING_TOKENS), F.col(name))
+        text = F.col(f"`{name}`")
+        c = F.when(~text.isin(*MISSING_TOKENS), text)
         if types and name in types:
             c = try_cast(c, types[name])
         cols.append(c.alias(name))
     return raw.select(*cols)
 
 
+def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read landed lines from ``folder/name.parquet`` or, where there is none,
+    from ``folder/name.csv``, a header CSV file or a folder of them.
+
+    The columns that say where a line came from (``src_file``, ``src_line``,
+    ``landed_at``) are taken from the CSV files where these have them. Otherwise
+    they are the file's name, a number for the line, and the file's time.
+    """
+    if table_exists(spark, folder, name):
+        return read_table(spark, folder, name)
+    lines = csv_scan(spark, f"{folder.rstrip('/')}/{name}.csv", {"src_line": "long", "landed_at": "timestamp_ntz"})
+    origin = {"src_file": F.col("_metadata.file_name"), "src_line": F.monotonically_increasing_id(),
+              "landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
+    return lines.select("*", *[c.alias(n) for n, c in origin.items() if n not in lines.columns])
+
+
 def spread(df: DataFrame, *by: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than the session has task
     slots (one large file, one row group) across all slots before per-row
