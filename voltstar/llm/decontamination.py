@@ -1,10 +1,12 @@
 """Finding benchmark items inside training documents, edited copies included.
 
-The word trigrams of the items are counted over all documents, and each item
-keeps the rarer half of its own as seeds. Where a seed occurs in a document,
-the words around it are aligned with the item (Smith-Waterman), which scores
-copies with changed, added or missing words. Documents are never shuffled:
-the items go to them in blocks of bounded size.
+The seeds of an item are its pairs of neighbouring words. A document has such a
+pair where the two words follow each other, or have one word between them. An
+edit breaks few pairs, so a copy that scores high enough keeps a known number of
+them close together. Only where a document has as many, its words are aligned
+with the item (Smith-Waterman), which scores copies with changed, added or
+missing words. Documents are never shuffled: the items go to them in blocks of
+bounded size.
 """
 
 from __future__ import annotations
@@ -15,38 +17,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar.llm.decisions import document_key, documents_except
-from voltstar.llm.words import grams_of, pieces, words_of
+from voltstar.llm.words import Words, pieces, words_of
 from voltstar.sources.scratch import Scratch
 from voltstar.sources.tables import read_table
 
-SEED_WORDS = 3
 #: Items sent to the tasks at once; more items take more passes.
 ITEMS_AT_ONCE = 20_000
+#: Pairs of a document's seed and an item that are handled at once.
+HITS_AT_ONCE = 1_000_000
+#: Cells of the alignment tables' rows that are handled at once.
+CELLS_AT_ONCE = 250_000
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _PADDING_DOC, _PADDING_ITEM = np.uint64(1), np.uint64(2)
 
 
+def pairs_of(words: Words, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pairs of words ``step`` apart inside a row, with the index
+    of each pair's first word."""
+    rows = words.rows
+    at = np.flatnonzero(rows[step:] == rows[:-step])
+    return words.hashes[at] * np.uint64(3) + words.hashes[at + step], at
+
+
 class Items:
-    """A block of items: word hashes, and sorted seeds with their places."""
+    """A block of items: word hashes, and sorted seeds with their items.
 
-    def __init__(self, ids: list, texts: list):
+    A copy of n words may lose 2n(1 - least) points. A changed or missing word
+    costs three and breaks two pairs, one cut off at an end costs two and
+    breaks one, and two added words cost two and break one. So two thirds of
+    those points is the most pairs that a copy can lack, and ``needed`` is what
+    is left. Half of that can be spared: the pairs that most items share.
+    """
+
+    def __init__(self, ids: list, texts: list, least: float):
         self.ids, self.words = ids, words_of(pa.array(texts, pa.string()))
-        grams, at = grams_of(self.words, SEED_WORDS)
-        order = np.argsort(grams, kind="stable")
-        self.seeds, at = grams[order], at[order]
-        self.item = self.words.rows[at]
-        self.offset = at - self.words.first[self.item]
         self.size = np.diff(self.words.first)
-
-    def keep_rare(self, found_in: np.ndarray) -> None:
-        """Keep each item's seeds up to its median count of documents."""
-        median = np.zeros(len(self.ids))
-        order = np.lexsort((found_in, self.item))
-        first = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
-        some = first[1:] > first[:-1]
-        median[some] = found_in[order][(first[:-1] + (first[1:] - first[:-1] - 1) // 2)[some]]
-        rare = found_in <= median[self.item]
-        self.seeds, self.item, self.offset = self.seeds[rare], self.item[rare], self.offset[rare]
+        #: The most words of a document that a copy takes up.
+        self.reach = np.floor((3 - 2 * least) * self.size + 1e-9).astype(np.int64)
+        seeds, at = pairs_of(self.words, 1)
+        wide, wide_at = pairs_of(self.words, 2)
+        # Of three words, the middle one may be changed.
+        three = self.size[self.words.rows[wide_at]] == 3
+        seeds, item = np.concatenate([seeds, wide[three]]), self.words.rows[np.concatenate([at, wide_at[three]])]
+        seeds, item = seeds[self.size[item] >= 3], item[self.size[item] >= 3]
+        left = self.size - 1 - np.floor(4 * self.size * (1 - least) / 3 + 1e-9).astype(np.int64)
+        spared = np.maximum(left - 1, 0) // 2
+        self.needed = np.maximum(left, 1) - spared
+        _, slot, shared = np.unique(seeds, return_inverse=True, return_counts=True)
+        order = np.lexsort((-shared[slot], item))
+        seeds, item = seeds[order], item[order]
+        kept = np.arange(len(item)) - np.searchsorted(item, item) >= spared[item]
+        order = np.argsort(seeds[kept], kind="stable")
+        self.item = item[kept][order]
+        self.seeds, first = np.unique(seeds[kept][order], return_index=True)
+        self.first = np.append(first, len(self.item))
 
 
 def align(documents: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,25 +92,60 @@ def align(documents: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndar
     return best, end
 
 
+def _hits(words: Words, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Words of the documents where a seed begins, ascending, and the seed."""
+    places, seeds = [], []
+    for step in (1, 2):
+        pairs, at = pairs_of(words, step)
+        seed = np.minimum(np.searchsorted(items.seeds, pairs), len(items.seeds) - 1)
+        hit = np.flatnonzero(items.seeds[seed] == pairs)
+        places.append(at[hit])
+        seeds.append(seed[hit])
+    place, seed = np.concatenate(places), np.concatenate(seeds)
+    order = np.argsort(place, kind="stable")
+    return place[order], seed[order]
+
+
+def _likely(words: Words, items: Items) -> np.ndarray:
+    """Row, item and section of the documents where a copy may begin; a section
+    has as many words as the item."""
+    place, seed = _hits(words, items) if len(items.seeds) else (np.zeros(0, np.int64),) * 2
+    times = np.diff(items.first)[seed]
+    total, rows = np.cumsum(times), words.rows
+    found, low = [np.zeros((3, 0), np.int64)], 0
+    while low < len(place):
+        done = total[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(total, done + HITS_AT_ONCE, side="right")))
+        # A copy that begins in this part may reach into the next one.
+        stop = int(np.searchsorted(place, place[high - 1] + items.reach.max()))
+        many = times[low:stop]
+        entry = np.repeat(items.first[seed[low:stop]] - (np.cumsum(many) - many), many) + np.arange(many.sum())
+        item, at = items.item[entry], np.repeat(place[low:stop], many)
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], at[order]
+        last = np.arange(len(item)) + items.needed[item] - 1
+        inside = np.flatnonzero(last < len(item))
+        last = last[inside]
+        enough = inside[(item[last] == item[inside]) & (at[last] - at[inside] < items.reach[item[inside]]) & (rows[at[last]] == rows[at[inside]])]
+        item, at = item[enough], at[enough]
+        found.append(np.stack([rows[at], item, at // items.size[item]]))
+        low = high
+    return np.unique(np.concatenate(found, axis=1), axis=1)
+
+
 def find_items(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray, ...]:
     """Row, item, score (1: a whole exact copy), and last word of each copy."""
     words = words_of(texts)
-    grams, at = grams_of(words, SEED_WORDS)
-    low, high = np.searchsorted(items.seeds, grams, side="left"), np.searchsorted(items.seeds, grams, side="right")
-    hit = np.flatnonzero(high > low)
-    times = high[hit] - low[hit]
-    entry = np.repeat(low[hit] - np.concatenate([[0], np.cumsum(times)[:-1]]).astype(np.int64), times) + np.arange(times.sum())
-    item, start = items.item[entry], np.repeat(at[hit], times) - items.offset[entry]
-    row = words.rows[np.repeat(at[hit], times)]
-    slack = items.size[item] // 4 + 2
-    # Seeds of one copy lie on nearly the same diagonal: one window is enough.
-    places = np.unique(np.stack([row, item, start // slack]), axis=1, return_index=True)[1] if len(row) else np.zeros(0, int)
-    row, item, start, slack = row[places], item[places], start[places], slack[places]
-    found = []
-    for i in range(0, len(row), 1024):
-        r, t, s, free = row[i:i + 1024], item[i:i + 1024], start[i:i + 1024], slack[i:i + 1024]
-        begin = np.maximum(s - free, words.first[r])
-        stop = np.minimum(s + items.size[t] + 2 * free, words.first[r + 1])
+    row, item, section = _likely(words, items)
+    order = np.argsort(items.size[item], kind="stable")
+    row, item, section = row[order], item[order], section[order]
+    found, low = [], 0
+    while low < len(row):
+        high = low + max(1, CELLS_AT_ONCE // int(items.size[item[low]] + 2 * items.reach[item[low]]))
+        r, t, s = row[low:high], item[low:high], section[low:high] * items.size[item[low:high]]
+        low = high
+        begin = np.maximum(s - items.reach[t], words.first[r])
+        stop = np.minimum(s + items.size[t] + items.reach[t], words.first[r + 1])
         window = begin[:, None] + np.arange((stop - begin).max())
         text = np.where(window < stop[:, None], words.hashes[np.minimum(window, len(words.hashes) - 1)], _PADDING_DOC)
         place = items.words.first[t][:, None] + np.arange(items.size[t].max())
@@ -102,7 +161,9 @@ def find_items(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray,
 def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.5, id_column: str = "doc_id",
                       text_column: str = "text", item_column: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of document and item: both ids, ``score`` (1 for a whole exact
-    copy, ``least`` or more) and ``end_word``, where the best copy ends.
+    copy, ``least`` or more) and ``end_word``, where the best copy ends. Every copy
+    that scores a half or more is found; with a smaller ``least``, those below a
+    half are found if two neighbouring words are left.
 
     Items and documents without text, and items of fewer than three words,
     match nothing. Repeated document rows match separately; a repeated item
@@ -116,35 +177,14 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.5, id_
     found = None
     for block in range(blocks):
         part = known.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        matches = _match_block(texts, Items([r["item"] for r in part], [r["text"] for r in part]), least, scratch,
+        matches = _match_block(texts, Items([r["item"] for r in part], [r["text"] for r in part], least), least, scratch,
                                known.schema["item"].dataType.simpleString())
         found = matches if found is None else found.union(matches)
     return found.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "score", "end_word")
 
 
 def _match_block(texts: DataFrame, items: Items, least: float, scratch: Scratch, item_kind: str) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    seeds = np.unique(items.seeds)
-    sent_seeds = context.broadcast(seeds)
-
-    def count(batches):
-        total = np.zeros(len(sent_seeds.value), dtype=np.int64)
-        for batch in pieces(batches, "text"):
-            words = words_of(batch.column("text"))
-            grams, at = grams_of(words, SEED_WORDS)
-            place = np.minimum(np.searchsorted(sent_seeds.value, grams), max(0, len(total) - 1))
-            hit = np.flatnonzero(sent_seeds.value[place] == grams) if len(total) else []
-            once = np.unique(words.rows[at[hit]] * len(total) + place[hit]) if len(hit) else np.zeros(0, int)
-            total += np.bincount(once % max(1, len(total)), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "documents"])
-
-    found_in = np.zeros(len(seeds), dtype=np.int64)
-    for row in texts.select("text").mapInArrow(count, "seed long, documents long").groupBy("seed").agg(
-            F.sum("documents").alias("documents")).collect():
-        found_in[row["seed"]] = row["documents"]
-    items.keep_rare(found_in[np.searchsorted(seeds, items.seeds)])
-    sent = context.broadcast(items)
+    sent = texts.sparkSession.sparkContext.broadcast(items)
 
     def match(batches):
         for batch in pieces(batches, "text"):
