@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from voltstar.llm import set_join
 from voltstar.llm.set_join import join_similar_sets, match_keys, sketch_of, sketches_allow
 from voltstar.llm.words import words_of
 
@@ -97,3 +99,17 @@ def test_sketches_keep_similar_sets():
             sketches = np.frombuffer(b"".join(map(sketch_of, (a, b, far))), np.uint8).reshape(3, -1)
             allowed = sketches_allow(sketches, 80)
             assert allowed[0, 1] and (size < 60 or not allowed[0, 2])
+
+
+def test_sketches_give_up_no_likely_pair():
+    for percent in (80, 90):
+        share = percent / 100
+        for compared in (1, 10, 40, 64):
+            fewest = int(set_join.fewest_equal(percent)[compared])
+            lost = sum(math.comb(compared, k) * share ** k * (1 - share) ** (compared - k) for k in range(fewest))
+            assert lost <= 1e-12
+    sketches = np.ones((2, 64), dtype=np.uint8)
+    sketches[1, :19] = 2  # once in some hundred thousand pairs of which 90 in 100 shingles are equal
+    assert set_join.sketches_allow(sketches, 90).all()
+    sketches[1, :50] = 2
+    assert not set_join.sketches_allow(sketches, 90)[0, 1]

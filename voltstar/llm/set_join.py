@@ -7,9 +7,9 @@ into more parts than two similar sets can have differences, so one part at
 least is the same in both. Equal subsets and equal parts put documents into
 families of possible matches. Passages that many documents share make some
 families large, so sketches of 64 bytes first split them into those that can
-match; that gives up a pair at the very threshold once in three million. Inside a family, blocks of sets are compared
-through inverted lists of their shingles, and only links to the first match
-are kept, so a large group of near copies yields one row per document and
+match; that gives up a pair at the very threshold less than once in a million
+million. Inside a family, blocks of sets are compared through inverted lists of
+their shingles, and only links to the first match are kept, so a large group of near copies yields one row per document and
 not one per pair. Equal sets count as one throughout.
 """
 
@@ -36,10 +36,9 @@ from voltstar.sources.tables import read_table
 #: What following one inverted list costs, in enumerated subsets: lists are
 #: shared by documents that turn out not to match.
 LIST_COST = 10
-#: Bytes of a sketch, and by how many standard deviations the similarity that
-#: it shows may fall short before a pair is given up (one in three million).
+#: Bytes of a sketch, and how likely a similar pair may be given up for it.
 SKETCH = 64
-SHORTFALL = 5
+GIVEN_UP = 1e-12
 #: Sets compared with each other in one task.
 BLOCK_SETS = 512
 
@@ -139,6 +138,22 @@ def sketch_of(shingles: np.ndarray) -> bytes:
     return out.tobytes()
 
 
+@lru_cache
+def fewest_equal(percent: int) -> np.ndarray:
+    """For each number of compared bytes, how many must be equal: fewer are
+    less likely than ``GIVEN_UP`` if ``percent`` of the shingles are shared."""
+    share, fewest = percent / 100, []
+    for compared in range(SKETCH + 1):
+        equal, below = 0, 0.0
+        while equal < compared:
+            below += comb(compared, equal) * share ** equal * (1 - share) ** (compared - equal)
+            if below > GIVEN_UP:
+                break
+            equal += 1
+        fewest.append(equal)
+    return np.array(fewest)
+
+
 def sketches_allow(sketches: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of sketches (rows) can belong to similar sets."""
     equal = np.zeros((len(sketches), len(sketches)), dtype=np.uint8)
@@ -146,9 +161,7 @@ def sketches_allow(sketches: np.ndarray, percent: int) -> np.ndarray:
         equal += column[:, None] == column[None, :]
     empty = (sketches == 0).astype(np.float32)
     neither = empty @ empty.T
-    compared = SKETCH - neither
-    share = percent / 100
-    return equal - neither >= share * compared - SHORTFALL * np.sqrt(share * (1 - share) * compared)
+    return equal - neither >= fewest_equal(percent)[SKETCH - neither.astype(np.int64)]
 
 
 def _keyed(column: str, size: int, percent: int):
