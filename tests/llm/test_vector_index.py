@@ -32,5 +32,17 @@ def test_recall_and_no_false_link(spark, monkeypatch):
     assert {by_id[680 + i].component_id for i in range(200)} == {99}
 
 
+def test_every_length_is_indexed(spark):
+    rnd = np.random.default_rng(3)
+    rows = []
+    for width, count in ((16, 40), (8, 20), (5, 1)):
+        x = rnd.normal(size=(count, width))
+        rows += [v for pair in zip(x, x, x + 0.001) for v in pair]
+    rows += [np.array([2.0]), np.array([3.0]), np.array([-1.0])]
+    got = link_near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id int, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        **{i: (2, i // 3 * 3) for i in range(183)}, 183: (1, 183), 184: (1, 183), 185: (0, 185)}
+
+
 def test_no_rows(spark):
     assert link_near_vectors(spark.createDataFrame([], "vec_id int, embedding array<float>")).collect() == []

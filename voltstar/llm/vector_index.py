@@ -115,61 +115,64 @@ def _compare(least: float, width: int):
     return compare
 
 
+def _links(different: DataFrame, width: int, count: int, least: float, recall: float, scratch: Scratch) -> DataFrame:
+    """Links between ``count`` different vectors of one length."""
+    sample = different.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toArrow()
+    units = unit_vectors(sample["vector"].combine_chunks(), width)
+    size = int(np.clip(np.sqrt(count / 50), 1, 128))
+    index = different.sparkSession.sparkContext.broadcast(MultiIndex(units, size, least, recall))
+
+    def visit(batches):
+        for whole in batches:
+            for low in range(0, whole.num_rows, 1000):
+                batch = whole.slice(low, 1000)
+                cells = index.value.cells(unit_vectors(batch.column("vector"), width)).astype(np.int32)
+                bounds = pa.array(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells[:, 0]), pa.ListArray.from_arrays(bounds, pa.array(cells.ravel()))],
+                                                 names=["node", "copies", "vector", "home", "cells"])
+
+    placed = scratch.store(different.mapInArrow(visit, "node long, copies long, vector array<double>, home int, cells array<int>"))
+    # A crowded cell is cut into blocks of those who live there and of
+    # those who visit, and every pair of blocks is compared on its own.
+    living = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    visits = placed.select("node", F.explode("cells").alias("cell"))
+    sizes = scratch.store(living.join(visits.groupBy("cell").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("visiting")), "cell"))
+    part = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    homes = (placed.withColumn("cell", F.col("home")).join(F.broadcast(sizes), "cell")
+             .withColumn("own", part("parts")).withColumn("other", each("visiting")).withColumn("lives", F.lit(True)))
+    guests = (placed.withColumn("cell", F.explode("cells")).withColumn("cells", F.array().cast("array<int>"))
+              .join(F.broadcast(sizes), "cell")
+              .withColumn("other", part("visiting")).withColumn("own", each("parts")).withColumn("lives", F.lit(False)))
+    return scratch.store(homes.unionByName(guests).drop("parts", "visiting").groupBy("cell", "own", "other").applyInArrow(
+        _compare(least, width), "node long, root long, n_links long"))
+
+
 def link_near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.97, id_column: str = "vec_id",
                       vector_column: str = "embedding") -> DataFrame:
     """Per row: the id, ``n_links`` (other rows found with a cosine of
     ``least`` or more), ``component_id`` (the smallest id reachable by links,
     itself included) and ``kept`` (whether that is its own id).
 
-    Null, empty and zero vectors, vectors with a null or non-finite component,
-    and vectors of another length than most link with nothing. Equal vectors
-    are compared once and link with each other. Other columns are ignored. An
-    empty table gives an empty result.
+    Null, empty and zero vectors and vectors with a null or non-finite component
+    link with nothing. Vectors of each length have an index of their own and
+    link with each other only. Equal vectors are compared once and link with
+    each other. Other columns are ignored. An empty table gives an empty result.
     """
-    spark = vectors.sparkSession
-    scratch = Scratch(spark, "vector-index")
+    scratch = Scratch(vectors.sparkSession, "vector-index")
     value = F.col(vector_column).cast("array<double>")
     good = F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(value, lambda v: v != 0)
     rows = scratch.store(vectors.select(
         F.col(id_column).alias("id"), F.when(good, value).alias("vector")).withColumn("length", F.size("vector"))
         .withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))).withColumn("row", F.monotonically_increasing_id()))
-    usual = rows.where("vector is not null").groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    width = usual["length"] if usual else 0
-    nodes = scratch.store(rows.where((F.col("length") == width) & F.col("node").isNotNull()).groupBy("node").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"), F.min("id").alias("first_id")))
-    different = nodes.join(rows.select("row", "vector"), "row").select("node", "copies", "vector")
-    found = different.select("node", F.col("node").alias("root"), F.lit(0).cast("long").alias("n_links")).where("false")
-    if width > 1:
-        sample = different.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toArrow()
-        units = unit_vectors(sample["vector"].combine_chunks(), width)
-        size = int(np.clip(np.sqrt(nodes.count() / 50), 2, 128))
-        index = spark.sparkContext.broadcast(MultiIndex(units, size, least, recall))
-
-        def visit(batches):
-            for whole in batches:
-                for low in range(0, whole.num_rows, 1000):
-                    batch = whole.slice(low, 1000)
-                    cells = index.value.cells(unit_vectors(batch.column("vector"), width)).astype(np.int32)
-                    bounds = pa.array(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1])
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells[:, 0]), pa.ListArray.from_arrays(bounds, pa.array(cells.ravel()))],
-                                                     names=["node", "copies", "vector", "home", "cells"])
-
-        placed = scratch.store(different.mapInArrow(visit, "node long, copies long, vector array<double>, home int, cells array<int>"))
-        # A crowded cell is cut into blocks of those who live there and of
-        # those who visit, and every pair of blocks is compared on its own.
-        living = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-        visits = placed.select("node", F.explode("cells").alias("cell"))
-        sizes = scratch.store(living.join(visits.groupBy("cell").agg(
-            F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("visiting")), "cell"))
-        part = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
-        each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-        homes = (placed.withColumn("cell", F.col("home")).join(F.broadcast(sizes), "cell")
-                 .withColumn("own", part("parts")).withColumn("other", each("visiting")).withColumn("lives", F.lit(True)))
-        guests = (placed.withColumn("cell", F.explode("cells")).withColumn("cells", F.array().cast("array<int>"))
-                  .join(F.broadcast(sizes), "cell")
-                  .withColumn("other", part("visiting")).withColumn("own", each("parts")).withColumn("lives", F.lit(False)))
-        found = scratch.store(homes.unionByName(guests).drop("parts", "visiting").groupBy("cell", "own", "other").applyInArrow(
-            _compare(least, width), "node long, root long, n_links long"))
+    nodes = scratch.store(rows.where("node is not null").groupBy("node").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"), F.min("id").alias("first_id"), F.first("length").alias("length")))
+    different = nodes.select("row", "node", "copies").join(rows.select("row", "vector", "length"), "row")
+    found = nodes.select("node", F.col("node").alias("root"), F.lit(0).cast("long").alias("n_links")).where("false")
+    for width, count in nodes.groupBy("length").count().where("count > 1").orderBy("length").collect():
+        same_length = different.where(F.col("length") == width).select("node", "copies", "vector")
+        found = found.union(_links(same_length, width, count, least, recall, scratch))
     joined = link_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classes = scratch.store(
         nodes.join(joined, "node", "left").join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
