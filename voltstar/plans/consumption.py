@@ -19,7 +19,8 @@ from voltstar.operators.relations import date_key_lookup
 from voltstar.operators.warehouse import FACT_ENERGY_CONSUMPTION
 from voltstar.plans.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_rows
 from voltstar.plans.prices import LoadResult, RejectedRows
-from voltstar.sources.storage import append_by_name, path_exists
+from voltstar.sources.publish import complete_loads, fingerprint, publish
+from voltstar.sources.storage import align_to, path_exists
 from voltstar.sources.tables import read_table, spread
 
 FACT_COLUMNS = FACT_ENERGY_CONSUMPTION.names
@@ -85,19 +86,29 @@ def consumption_audit(readings: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def load_readings(lines: DataFrame, fact_path: str, quarantine_path: str,
-                  on_violation: str = "quarantine", start: int = 1) -> LoadResult:
-    """Append accepted readings to the consumption fact at ``fact_path``;
-    a strict load writes nothing when any reading is rejected."""
+                  on_violation: str = "quarantine", start: int | None = None) -> LoadResult:
+    """Append accepted readings to the consumption fact at ``fact_path``.
+
+    Keys go on after the stored ones unless ``start`` is given. A strict load
+    writes nothing when any reading is rejected. A load that stopped halfway
+    can be repeated: no row is lost or doubled.
+    """
     frozen = ordered_freeze(lines, ["reading_id"])
     audit = frozen.agg(F.count_if(F.col("status") == "loaded").alias("loaded"),
                        F.count_if(F.col("status") == "unmatched").alias("unmatched"),
                        F.count_if(F.col("status") == "rejected").alias("rejected")).first().asDict()
     if on_violation == "fail" and audit["rejected"]:
         raise RejectedRows(f"{audit['rejected']} readings break the fact's rules")
+    spark, batch = lines.sparkSession, fingerprint(frozen, "reading_id", "status")
+    completed = complete_loads(spark, fact_path)
+    if batch in completed:
+        return LoadResult(fact_path, quarantine_path, audit, completed[batch], frozen)
+    if start is None:
+        start = next_key(spark.read.parquet(fact_path), "consumption_id") if path_exists(spark, fact_path) else 1
     fact = number_frozen(frozen.where(F.col("status") == "loaded"), "consumption_id", start).select(*FACT_COLUMNS)
-    append_by_name(fact, FACT_ENERGY_CONSUMPTION, fact_path)
-    consumption_rejections(frozen).write.mode("append").parquet(quarantine_path)
-    return LoadResult(fact_path, quarantine_path, audit)
+    publish(spark, fact_path, [(fact_path, align_to(fact, FACT_ENERGY_CONSUMPTION)), (quarantine_path, consumption_rejections(frozen))],
+            batch, start)
+    return LoadResult(fact_path, quarantine_path, audit, start, frozen)
 
 
 # ---------------------------------------------------------------- jobs
@@ -110,9 +121,7 @@ def load_consumption(spark: SparkSession, source_dir: str, warehouse: str | None
     from voltstar.session import scratch_path
     warehouse = warehouse or scratch_path(spark, "warehouse")
     fact_path = f"{warehouse}/fact_energy_consumption"
-    start = next_key(spark.read.parquet(fact_path), "consumption_id") if path_exists(spark, fact_path) else 1
-    result = load_readings(consumption_lines(spark, source_dir), fact_path, f"{warehouse}/consumption_quarantine",
-                           on_violation, start)
+    result = load_readings(consumption_lines(spark, source_dir), fact_path, f"{warehouse}/consumption_quarantine", on_violation)
     return spark.read.parquet(result.table_path)
 
 

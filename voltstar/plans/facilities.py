@@ -19,7 +19,8 @@ from voltstar.operators.contracts import conform
 from voltstar.operators.keys import next_key, number_frozen, ordered_freeze
 from voltstar.operators.warehouse import DIM_DATACENTERS
 from voltstar.plans.prices import LoadResult, RejectedRows
-from voltstar.sources.storage import append_by_name, path_exists
+from voltstar.sources.publish import complete_loads, fingerprint, publish
+from voltstar.sources.storage import align_to, path_exists
 from voltstar.sources.tables import read_landed, read_table
 
 LINE_KEY = ["landed_at", "src_file", "src_line"]
@@ -58,27 +59,33 @@ def latest_landing(raw: DataFrame):
 
 def load_facility_lines(lines: DataFrame, stored: DataFrame | None, table_path: str, quarantine_path: str,
                         as_of: datetime | None = None, on_violation: str = "quarantine",
-                        start: int | None = None, first_rows: DataFrame | None = None) -> LoadResult:
+                        start: int | None = None, first_rows: DataFrame | None = None,
+                        completed: dict[str, int] | None = None) -> LoadResult:
     """Append accepted lines to the facility dimension at ``table_path``.
 
     Keys continue after the largest key of ``stored`` (the rows already in
     the dimension) unless ``start`` is given. ``as_of`` defaults to the time captured once at the
     start of the load. ``first_rows``, if given, start the table before the
-    new rows. A strict load writes nothing if any line is rejected.
+    new rows. A strict load writes nothing if any line is rejected. A load
+    that stopped halfway can be repeated: no row is lost or doubled. If the
+    caller has already completed stopped loads, it passes them as ``completed``.
     """
     as_of = as_of or datetime.now()
     frozen = ordered_freeze(lines, LINE_KEY)
     audit = facility_audit(frozen).first().asDict()
     if on_violation == "fail" and audit["rejected"]:
         raise RejectedRows(f"{audit['rejected']} facility lines break the dimension's rules")
+    batch = fingerprint(frozen, *LINE_KEY, "status")
+    completed = {**complete_loads(frozen.sparkSession, table_path), **(completed or {})}
+    if batch in completed:
+        return LoadResult(table_path, quarantine_path, audit, completed[batch], frozen)
     if start is None:
         start = next_key(stored, "datacenter_id") if stored is not None else 1
-    if first_rows is not None:
-        first_rows.select(*DIM_COLUMNS).write.mode("append").parquet(table_path)
     rows = _finish(number_frozen(frozen.where(F.col("status") == "loaded"), "datacenter_id", start), as_of)
-    append_by_name(rows, DIM_DATACENTERS, table_path)
-    facility_rejections(frozen).write.mode("append").parquet(quarantine_path)
-    return LoadResult(table_path, quarantine_path, audit)
+    parts = [] if first_rows is None else [(table_path, align_to(first_rows.select(*DIM_COLUMNS), DIM_DATACENTERS))]
+    publish(frozen.sparkSession, table_path, [*parts, (table_path, align_to(rows, DIM_DATACENTERS)),
+                                              (quarantine_path, facility_rejections(frozen))], batch, start)
+    return LoadResult(table_path, quarantine_path, audit, start, frozen)
 
 
 def facility_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,15 +105,21 @@ def load_facilities(spark: SparkSession, source_dir: str, as_of: datetime | None
     """
     from voltstar.session import scratch_path
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    raw = read_landed(spark, source_dir, "facility_rows")
-    sites = read_table(spark, source_dir, "datacenter_sites")
-    table_path = f"{warehouse}/dim_datacenters"
+    result = append_facilities(read_landed(spark, source_dir, "facility_rows"), read_table(spark, source_dir, "datacenter_sites"),
+                               warehouse, as_of, on_violation)
+    return spark.read.parquet(result.table_path).where(F.col("datacenter_id") >= result.first_key)
+
+
+def append_facilities(raw: DataFrame, sites: DataFrame, warehouse: str, as_of: datetime | None = None,
+                      on_violation: str = "quarantine") -> LoadResult:
+    """Append landed lines to the facility dimension of ``warehouse``, which
+    starts as a copy of ``sites``."""
+    spark, table_path = raw.sparkSession, f"{warehouse}/dim_datacenters"
+    completed = complete_loads(spark, table_path)
     started = path_exists(spark, table_path)
-    stored = spark.read.parquet(table_path) if started else sites
-    first_new = next_key(stored, "datacenter_id")
-    load_facility_lines(classify_facility_lines(raw), stored, table_path, f"{warehouse}/facility_quarantine",
-                        as_of or latest_landing(raw), on_violation, start=first_new, first_rows=None if started else sites)
-    return spark.read.parquet(table_path).where(F.col("datacenter_id") >= first_new)
+    return load_facility_lines(classify_facility_lines(raw), spark.read.parquet(table_path) if started else sites, table_path,
+                               f"{warehouse}/facility_quarantine", as_of or latest_landing(raw), on_violation,
+                               first_rows=None if started else sites, completed=completed)
 
 
 def facility_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ from voltstar.operators.keys import number_frozen, ordered_freeze
 from voltstar.operators.relations import date_key_lookup
 from voltstar.operators.warehouse import FACT_ELECTRICITY_PRICES
 from voltstar.plans.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_rows
-from voltstar.sources.storage import append_by_name
+from voltstar.sources.publish import complete_loads, fingerprint, publish
+from voltstar.sources.storage import align_to
 from voltstar.sources.tables import read_landed, spread
 
 LINE_KEY = ["landed_at", "src_file", "src_line"]
@@ -110,11 +111,20 @@ def price_unmatched(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Outcome of one load: where rows went and the audit row."""
+    """Outcome of one load: where rows went, the audit row, the first new key
+    and the classified lines."""
 
     table_path: str
     quarantine_path: str
     audit: dict
+    first_key: int
+    lines: DataFrame
+
+
+def audit_by_file(lines: DataFrame) -> DataFrame:
+    """Lines, loaded, unmatched and rejected per delivered file."""
+    counts = [F.count_if(F.col("status") == status).alias(status) for status in ("loaded", "unmatched", "rejected")]
+    return lines.groupBy("src_file").agg(F.count(F.lit(1)).alias("lines"), *counts)
 
 
 class RejectedRows(Exception):
@@ -128,21 +138,25 @@ def load_price_lines(lines: DataFrame, fact_path: str, quarantine_path: str,
     The classified batch is frozen first, so the audited, quarantined and
     written rows are the same rows. ``price_id`` continues after the stored
     maximum unless ``start`` is given. With ``on_violation='fail'`` one
-    rejected line fails the load before anything is written.
+    rejected line fails the load before anything is written. A load that
+    stopped halfway can be repeated: no row is lost or doubled.
     """
     spark = lines.sparkSession
     frozen = ordered_freeze(lines, LINE_KEY)
     audit = price_audit(frozen).first().asDict()
     if on_violation == "fail" and audit["rejected"]:
         raise RejectedRows(f"{audit['rejected']} price lines break the fact's rules")
+    batch = fingerprint(frozen, *LINE_KEY, "status")
+    completed = complete_loads(spark, fact_path)
+    if batch in completed:
+        return LoadResult(fact_path, quarantine_path, audit, completed[batch], frozen)
     if start is None:
         start = _next_stored_key(spark, fact_path, "price_id")
     fact = number_frozen(frozen.where(F.col("status") == "loaded"), "price_id", start).select(*FACT_COLUMNS)
-    append_by_name(fact, FACT_ELECTRICITY_PRICES, fact_path)
-    price_rejections(frozen).write.mode("append").parquet(quarantine_path)
-    spark.createDataFrame([(start + int(audit["loaded"]),)], "next_key long") \
-        .write.mode("append").parquet(_key_log(fact_path))
-    return LoadResult(fact_path, quarantine_path, audit)
+    next_key = spark.createDataFrame([(start + int(audit["loaded"]),)], "next_key long")
+    publish(spark, fact_path, [(fact_path, align_to(fact, FACT_ELECTRICITY_PRICES)), (quarantine_path, price_rejections(frozen)),
+                               (_key_log(fact_path), next_key)], batch, start)
+    return LoadResult(fact_path, quarantine_path, audit, start, frozen)
 
 
 def _key_log(path: str) -> str:

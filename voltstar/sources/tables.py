@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from voltstar.functions.casts import try_cast
 from voltstar.functions.text import MISSING_TOKENS
 
+HEADER_BYTES = 1 << 16
+HEADER_READERS = 32
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``folder/name.parquet``."""
@@ -20,24 +30,61 @@ def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
-def csv_scan(spark: SparkSession, path: str, types: dict[str, str] | None = None,
-             multiline: bool = False) -> DataFrame:
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The different headers of the CSV files at ``path``, each with its files.
+
+    Only the beginning of a file is read, with the file system that Spark uses
+    for the path. Files without a header are left out.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def header_of(uri: str) -> tuple[str, tuple[str, ...]]:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream = file.getFileSystem(conf).open(file)
+        try:
+            codec = codecs.getCodec(file)
+            start = bytes((codec.createInputStream(stream) if codec else stream).readNBytes(HEADER_BYTES))
+        finally:
+            stream.close()
+        names = next(csv.reader(io.StringIO(start.decode("utf-8-sig", "ignore"), newline="")), [])
+        return re.sub(r"([\\\[\]{}*?])", r"\\\1", file.toString()), tuple(names)
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        for file, names in readers.map(header_of, spark.read.schema("line string").csv(path).inputFiles()):
+            if names:
+                found.setdefault(names, []).append(file)
+    return found
+
+
+def csv_scan(spark: SparkSession, path: str, types: dict[str, str] | None = None, multiline: bool = True,
+             origin: dict[str, Column] | None = None) -> DataFrame:
     """Read header CSV files as text bound by column name.
 
-    Doubled quotes are unescaped, missing-value tokens become NULL and the
-    named columns are cast (``try_cast``, so bad text is NULL). Quoted line
-    breaks need ``multiline``, which stops Spark from splitting files.
+    Every file is read by its own header, so files may order their columns
+    differently, and a column that a file lacks is NULL there. Doubled quotes
+    are unescaped, missing-value tokens become NULL and the named columns are
+    cast (``try_cast``, so bad text is NULL). ``origin`` adds columns, which
+    may use Spark's ``_metadata``, to files that lack them. Without
+    ``multiline`` Spark can split large files, but no field may hold a line
+    break.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multiline).option("inferSchema", False).csv(path))
-    cols = []
-    for name in raw.columns:
-        text = F.col(f"`{name}`")
-        c = F.when(~text.isin(*MISSING_TOKENS), text)
-        if types and name in types:
-            c = try_cast(c, types[name])
-        cols.append(c.alias(name))
-    return raw.select(*cols)
+    def read(names: tuple[str, ...], files: list[str]) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in names])
+        raw = (spark.read.schema(schema).option("header", True).option("escape", '"')
+               .option("multiLine", multiline).csv(files))
+        cols = []
+        for name in names:
+            text = F.col(f"`{name}`")
+            c = F.when(~text.isin(*MISSING_TOKENS), text)
+            cols.append((try_cast(c, types[name]) if types and name in types else c).alias(name))
+        return raw.select(*cols, *[c.alias(name) for name, c in (origin or {}).items() if name not in names])
+
+    parts = [read(names, sorted(files)) for names, files in sorted(csv_headers(spark, path).items())]
+    if not parts:
+        raise ValueError(f"no CSV file with a header at {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,10 +97,9 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     if table_exists(spark, folder, name):
         return read_table(spark, folder, name)
-    lines = csv_scan(spark, f"{folder.rstrip('/')}/{name}.csv", {"src_line": "long", "landed_at": "timestamp_ntz"})
-    origin = {"src_file": F.col("_metadata.file_name"), "src_line": F.monotonically_increasing_id(),
-              "landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
-    return lines.select("*", *[c.alias(n) for n, c in origin.items() if n not in lines.columns])
+    return csv_scan(spark, f"{folder.rstrip('/')}/{name}.csv", {"src_line": "long", "landed_at": "timestamp_ntz"}, origin={
+        "src_file": F.col("_metadata.file_name"), "src_line": F.monotonically_increasing_id(),
+        "landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")})
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
