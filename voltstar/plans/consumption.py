@@ -27,10 +27,11 @@ FACT_COLUMNS = FACT_ENERGY_CONSUMPTION.names
 
 
 def classify_readings(readings: DataFrame, sites: DataFrame | None, calendar: DataFrame,
-                      calendar_bound: int | None = None) -> DataFrame:
+                      calendar_bound: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct reading with conformed fact columns (no key),
     ``reasons`` and ``status`` (loaded, unmatched or rejected). Without
-    ``sites`` the facility is not checked."""
+    ``sites`` the facility is not checked. ``keep`` names further columns of
+    ``readings`` to carry along."""
     # A resent reading repeats the whole row, so whole-row distinct keeps
     # each reading_id once. It plans as a hash aggregate with no buffer,
     # where keeping one row per reading_id would need a sort-based one.
@@ -42,7 +43,7 @@ def classify_readings(readings: DataFrame, sites: DataFrame | None, calendar: Da
         known = sites.select("datacenter_id").distinct().withColumn("_known", F.lit(True))
         joined = looked.join(known, "datacenter_id", "left")
     conformed = conform(joined, FACT_ENERGY_CONSUMPTION, exclude=("consumption_id",),
-                        keep=("reading_id", "_known"))
+                        keep=("reading_id", *keep, "_known"))
     flagged = conformed.withColumn(
         "_unknown", F.col("datacenter_id").isNotNull() & F.col("_known").isNull())
     with_reasons = add_reason(flagged, "_unknown", "datacenter_unknown").drop("_known")

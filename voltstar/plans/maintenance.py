@@ -14,8 +14,9 @@ from voltstar.plans.calendar import build_calendar, calendar_rows
 from voltstar.plans.consumption import consumption_lines, number_consumption
 from voltstar.plans.prices import number_prices, price_lines
 from voltstar.session import scratch_path
-from voltstar.sources.storage import grid_write, path_exists
+from voltstar.sources.storage import grid_write
 from voltstar.sources.tables import read_table
+from voltstar.sources.versions import PartedTable, month_number
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -100,22 +101,15 @@ def merge_revisions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
                          "_w.src_file", "_w.src_line", "_w.landed_at")
 
 
-def merge_into(spark: SparkSession, current_path: str | None, batch: DataFrame, new_path: str) -> DataFrame:
-    """Merge a batch into the stored current table, writing a new version."""
-    current = spark.read.parquet(current_path) if current_path else None
-    return _write(merge_revisions(current, batch), new_path)
-
-
 def merge_price_revisions(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the folder's landed price lines into the current table of
-    ``warehouse``, which starts empty. Each merge writes a new version, so a
-    merge that stops halfway leaves the one before it whole."""
-    base = f"{warehouse or scratch_path(spark, 'warehouse')}/current_prices"
-    version = 1
-    while path_exists(spark, f"{base}/v{version}/_SUCCESS"):
-        version += 1
-    return merge_into(spark, f"{base}/v{version - 1}" if version > 1 else None,
-                      revision_rows(price_lines(spark, source_dir)), f"{base}/v{version}")
+    ``warehouse``, which starts empty. Only the months of those lines are
+    rewritten, and a merge that stops halfway leaves the table as it was."""
+    current = PartedTable(spark, f"{warehouse or scratch_path(spark, 'warehouse')}/current_prices", month_number(F.col("date_id")))
+    batch = revision_rows(price_lines(spark, source_dir))
+    current.merge(batch, merge_revisions)
+    stored = current.read()
+    return batch if stored is None else stored
 
 
 def landing_audit(raw: DataFrame) -> DataFrame:
