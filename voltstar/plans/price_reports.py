@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltstar.operators.relations import bounded_broadcast
@@ -141,11 +141,14 @@ def price_subsidy_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 PROJECTED_YEARS = (2027, 2028, 2029, 2030)
 
 
+def yearly_points(view: DataFrame) -> DataFrame:
+    """Mean price ``y`` per region, sector and year."""
+    return (view.where(F.col("price_cents_per_kwh").isNotNull()).groupBy(*SERIES, "year")
+            .agg(F.avg(F.col("price_cents_per_kwh").cast("double")).alias("y")))
+
+
 def trend_projection(view: DataFrame, years=PROJECTED_YEARS, min_points: int = 3) -> DataFrame:
-    points = (view.where(F.col("price_cents_per_kwh").isNotNull())
-              .groupBy(*SERIES, "year")
-              .agg(F.avg(F.col("price_cents_per_kwh").cast("double")).alias("y"))
-              .withColumn("x", F.col("year").cast("double")))
+    points = yearly_points(view).withColumn("x", F.col("year").cast("double"))
     origin = 2000.0
     fit = linear_fit(points, SERIES, "x", "y", origin).where(F.col("points") >= min_points)
     projected = fit.select(*SERIES, "slope", "intercept", "points",
@@ -160,6 +163,26 @@ def price_trend_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     return trend_projection(price_view(spark, source_dir))
 
 
+def trend_backtest(points: DataFrame, min_points: int = 3) -> DataFrame:
+    """Each yearly point beside what the line through all earlier points of its
+    series predicts, if there are at least ``min_points`` of them.
+
+    Windows hold one row per series and year.
+    """
+    before = Window.partitionBy(*SERIES).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    since = F.col("year") - F.lit(2000.0)
+    fitted = points.select(*SERIES, "year", F.col("y").alias("actual_cents"), F.regr_slope(F.col("y"), since).over(before).alias("slope"),
+                           F.regr_intercept(F.col("y"), since).over(before).alias("intercept"), F.count("y").over(before).cast("int").alias("points"))
+    predicted = fitted.where(F.col("points") >= min_points).withColumn("predicted_cents", F.col("intercept") + F.col("slope") * since)
+    error = F.when(F.col("actual_cents") != 0, (F.col("predicted_cents") - F.col("actual_cents")) / F.col("actual_cents") * 100)
+    return predicted.select(*SERIES, "year", "actual_cents", "predicted_cents", error.alias("error_pct"), "points")
+
+
+def price_trend_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the straight-line projection would have predicted past years."""
+    return trend_backtest(yearly_points(price_view(spark, source_dir)))
+
+
 def _series_stats(df: DataFrame, *aggs) -> DataFrame:
     return df.groupBy(*[F.col(c).alias(f"_g_{c}") for c in SERIES]).agg(*aggs)
 
@@ -340,6 +363,20 @@ SELECT region, sector, CAST(py AS INTEGER) AS year, intercept + slope * py AS pr
 FROM fit, (VALUES (2027), (2028), (2029), (2030)) AS t(py)
 """)
 
+PRICE_TREND_BACKTEST_SQL = _with_prices("""
+, pts AS (
+  SELECT region, sector, year, avg(CAST(price_cents_per_kwh AS DOUBLE)) AS y
+  FROM price_view WHERE price_cents_per_kwh IS NOT NULL GROUP BY region, sector, year
+), fit AS (
+  SELECT a.region, a.sector, a.year, a.y, regr_intercept(b.y, b.year - a.year) AS predicted, CAST(count(*) AS INTEGER) AS points
+  FROM pts a JOIN pts b ON a.region = b.region AND a.sector IS NOT DISTINCT FROM b.sector AND b.year < a.year
+  GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT region, sector, year, y AS actual_cents, predicted AS predicted_cents,
+  CASE WHEN y <> 0 THEN (predicted - y) / y * 100 END AS error_pct, points
+FROM fit
+""")
+
 PRICE_OUTLIER_FLAGS_SQL = _with_prices("""
 , med AS (
   SELECT region, sector, median(CAST(price_cents_per_kwh AS DOUBLE)) AS median_cents
