@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from voltstar.session import scratch_path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class Scratch:
     """Stores tables of one job run; ``drop`` removes those no longer read."""
 
@@ -31,5 +37,4 @@ class Scratch:
     def drop(self, *tables: DataFrame) -> None:
         for stored, name in self._stored:
             if any(stored is table for table in tables):
-                path = self._spark._jvm.org.apache.hadoop.fs.Path(name)
-                path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+                remove_own(self._spark, name)
