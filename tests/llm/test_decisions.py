@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from voltstar.llm.decontamination import without_benchmark_items
 from voltstar.llm.set_join import keep_one_of_each_class
@@ -42,3 +46,30 @@ def test_only_the_text_that_was_found_goes(spark, tmp_dir):
     mix = corpus_pipeline.run(spark, tmp_dir)
     assert {"finish", "size", "pass", "words"} <= set(mix.columns) and len(set(mix.columns)) == len(mix.columns)
     assert {r.doc_id for r in mix.collect()} >= {1, 4, 5} and {r["size"] for r in mix.collect()} == {7}
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, tmp_dir, monkeypatch):
+    calls = []
+
+    def stage(number):
+        def apply(spark, docs, source_dir):
+            calls.append(number)
+            if calls == [0, 1, 2]:
+                raise RuntimeError("lost driver")
+            return docs.withColumn("seen", F.concat("seen", F.lit(str(number))))
+        return f"stage {number}", apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(n) for n in range(4)])
+    spark.createDataFrame([(1, "")], "doc_id long, seen string").write.parquet(f"{tmp_dir}/documents.parquet")
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, tmp_dir, f"{tmp_dir}/work")
+    assert [r.seen for r in corpus_pipeline.run(spark, tmp_dir, f"{tmp_dir}/work").collect()] == ["0123"]
+    assert calls == [0, 1, 2, 2, 3]
+    assert sorted(os.listdir(f"{tmp_dir}/work")) == ["stage-1-0", "stage-3-0"]
+
+
+def test_pipeline_without_documents(spark, tmp_dir):
+    for name, columns in (("documents", "doc_id long, text string, lang string, source string, n_chars long"),
+                          ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert corpus_pipeline.run(spark, tmp_dir).collect() == []

@@ -46,9 +46,9 @@ def test_sources_reach_their_targets(spark):
 
 
 def test_mixed_rows_hold_the_words_taken_and_agree_again(spark):
-    docs = made_up(spark)
+    docs = made_up(spark).withColumn("n_chars", F.length("text").cast("long"))
     got = mixed_documents(spark, docs, "").collect()
-    assert all(len(r.text.split()) == r.words for r in got)
+    assert all(len(r.text.split()) == r.words and len(r.text) == r.n_chars for r in got)
     assert [r.finish for r in got] == sorted(r.finish for r in got) and got[-1].finish == pytest.approx(1, abs=0.01)
     assert sorted(map(str, mixed_documents(spark, docs.repartition(7), "").collect())) == sorted(map(str, got))
     assert mixed_documents(spark, docs.where("false"), "").collect() == []

@@ -106,8 +106,10 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The mix in the order in which to train on it: one row per use of a
     document, with ``pass`` (0 for its first use) and ``finish``, its virtual
-    time. The text of each source's last document is cut at its target.
-    Columns of ``docs`` with the names of the new ones give way to them."""
+    time. The text of each source's last document is cut at its target, and
+    ``n_chars`` is counted anew. Null and empty texts give nothing; ties and
+    repeated rows are ordered as in the queue. Columns of ``docs`` with the
+    names of the new ones give way to them."""
     queued = queue_documents(docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size")))
     row = F.col("doc.row")
     uses = (queued.where("taken > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(2))))
@@ -115,5 +117,6 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
     text = F.when(F.col("words") < F.col("size"), first_words(row["text"], F.col("words"))).otherwise(row["text"])
     finish = (F.col("source_size") * F.col("pass") + F.col("before") + F.col("words")) / F.col("target")
     kept = [c for c in docs.columns if c not in ("pass", "words", "finish")]
-    return uses.select(*[text.alias(c) if c == "text" else row[c].alias(c) for c in kept],
+    anew = {"text": text, "n_chars": F.when(F.col("words") < F.col("size"), F.length(text)).otherwise(F.length(row["text"])).cast("long")}
+    return uses.select(*[anew.get(c, row.getField(c)).alias(c) for c in kept],
                        "pass", "words", finish.alias("finish")).orderBy("finish", "doc_id")
