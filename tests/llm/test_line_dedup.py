@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from voltstar.llm.line_dedup import drop_common_lines
+from voltstar.llm.line_dedup import FILTER_BITS, SeenFilter, drop_common_lines, keep_first_copy_of_lines
 
 
 def plain(rows, least, keep_first):
@@ -41,3 +41,16 @@ def test_lines_equal_a_plain_count(spark, keep_first, bits):
 
 def test_no_rows(spark):
     assert drop_common_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_filters_take_a_bit_a_place():
+    seen = SeenFilter(FILTER_BITS)
+    assert seen.once.nbytes + seen.twice.nbytes == FILTER_BITS // 4
+
+
+def test_other_columns_pass_through_the_stage(spark):
+    rows = [(i, f"shared line\nown {i}", 99, f"lines {i}", i / 2, "x") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, n_lines string, `a.b` double, row string")
+    got = sorted(keep_first_copy_of_lines(spark, docs, "").collect())
+    assert [r.text for r in got] == ["shared line\nown 0"] + [f"own {i}" for i in range(1, 12)]
+    assert [(r.n_chars, r.n_lines, r["a.b"], r.row) for r in got] == [(len(r.text), f"lines {r.doc_id}", r.doc_id / 2, "x") for r in got]

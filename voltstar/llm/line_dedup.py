@@ -35,37 +35,40 @@ def line_digests(text: str | None) -> list[bytes]:
 
 
 class SeenFilter:
-    """Hashes seen at least once and at least twice."""
+    """Hashes seen at least once and at least twice, as packed bits."""
 
     def __init__(self, bits: int):
-        self.once, self.twice = np.zeros(bits, dtype=bool), np.zeros(bits, dtype=bool)
+        size = -(-bits // 8)
+        self.once, self.twice = np.zeros(size, dtype=np.uint8), np.zeros(size, dtype=np.uint8)
 
-    def _places(self, digests: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(digests), dtype="<u4").reshape(-1, _PROBES).astype(np.int64) % len(self.once)
+    def _places(self, digests: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Byte and bit of every probe of each digest."""
+        places = np.frombuffer(b"".join(digests), dtype="<u4").reshape(-1, _PROBES).astype(np.int64) % (8 * len(self.twice))
+        return places >> 3, np.uint8(1) << (places & 7).astype(np.uint8)
 
     def add(self, digests: list[bytes]) -> None:
-        """Note digests that are all from different documents."""
-        fresh, again = set(), []
-        for digest in digests:
-            (again.append if digest in fresh else fresh.add)(digest)
-        places = self._places(list(fresh))
-        self.twice[places[self.once[places].all(axis=1)]] = True
-        self.twice[self._places(again)] = True
-        self.once[places] = True
+        """Note the different digests of one document."""
+        at, bit = self._places(digests)
+        again = ((self.once[at] & bit) > 0).all(axis=1)
+        np.bitwise_or.at(self.twice, at[again], bit[again])
+        np.bitwise_or.at(self.once, at, bit)
 
     def repeated(self, digests: list[bytes]) -> np.ndarray:
-        return self.twice[self._places(digests)].all(axis=1)
+        at, bit = self._places(digests)
+        return ((self.twice[at] & bit) > 0).all(axis=1)
 
-    def merge(self, once: np.ndarray, twice: np.ndarray) -> None:
-        self.twice |= twice | (self.once & once)
-        self.once |= once
+    def merge(self, once: bytes, twice: bytes) -> None:
+        """Add another filter of the same size."""
+        other = np.frombuffer(once, np.uint8)
+        self.twice |= self.once & other
+        self.twice |= np.frombuffer(twice, np.uint8)
+        self.once |= other
 
-    def row(self, group: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict(
-            {"part": pa.array([group], pa.int32()), "once": [np.packbits(self.once).tobytes()], "twice": [np.packbits(self.twice).tobytes()]})
+    def row(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"once": [self.once.tobytes()], "twice": [self.twice.tobytes()]})
 
 
-_FILTER_ROW = "part int, once binary, twice binary"
+_FILTER_ROW = "once binary, twice binary"
 
 
 def repeated_lines_filter(texts: DataFrame, bits: int) -> bytes:
@@ -75,14 +78,14 @@ def repeated_lines_filter(texts: DataFrame, bits: int) -> bytes:
         for batch in batches:
             for text in batch.column("text"):
                 seen.add([d for d in set(line_digests(text.as_py())) if d])
-        yield seen.row(0)
+        yield seen.row()
 
     def merge(batches):
         seen = SeenFilter(bits)
         for batch in batches:
             for once, twice in zip(batch.column("once"), batch.column("twice")):
-                seen.merge(*(np.unpackbits(np.frombuffer(x.as_py(), np.uint8)).view(bool) for x in (once, twice)))
-        yield seen.row(0)
+                seen.merge(once.as_py(), twice.as_py())
+        yield seen.row()
 
     parts = texts.select("text").mapInArrow(fill, _FILTER_ROW)
     for tasks in (16, 1):
@@ -90,6 +93,11 @@ def repeated_lines_filter(texts: DataFrame, bits: int) -> bytes:
     return bytes(parts.collect()[0]["twice"])
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False, id_column: str = "doc_id",
                       text_column: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
     """``docs`` without the lines found in at least ``min_documents`` rows,
@@ -103,14 +111,14 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     rest = [c for c in docs.columns if c != text_column]
-    packed = docs.select(F.struct(*rest).alias("rest") if rest else F.struct(F.lit(0)).alias("rest"),
+    packed = docs.select(F.struct(*map(quoted, rest)).alias("rest") if rest else F.struct(F.lit(0)).alias("rest"),
                          F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                          F.xxhash64(id_column, text_column).alias("row_key"))
     twice = docs.sparkSession.sparkContext.broadcast(repeated_lines_filter(packed.where("text <> ''"), filter_bits))
 
     def suspects(batches):
-        seen = SeenFilter(1)
-        seen.once = seen.twice = np.unpackbits(np.frombuffer(twice.value, np.uint8)).view(bool)
+        seen = SeenFilter(0)
+        seen.twice = np.frombuffer(twice.value, np.uint8)
         for batch in batches:
             row, found = [], []
             for i, text in enumerate(batch.column("text")):
@@ -169,6 +177,13 @@ def documents_without_common_lines(spark: SparkSession, source_dir: str) -> Data
 
 def keep_first_copy_of_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents in which a line shared by ten or more documents stays only in
-    the first. Documents left without any line by that go."""
-    kept = drop_common_lines(docs, keep_first=True).where("n_dropped < n_lines")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    the first. Documents left without any line by that go.
+
+    A null text counts as one empty line and stays, as does an empty one. Of
+    rows with one id, all count as the first. Every other column passes through
+    unchanged, whatever its name; ``n_chars`` is counted anew.
+    """
+    whole = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), "doc_id", "text")
+    kept = drop_common_lines(whole, keep_first=True).where("n_dropped < n_lines")
+    anew = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[anew.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
