@@ -1,16 +1,19 @@
 """Documents whose sets of word shingles are nearly equal.
 
-The join splits sets by size and finds every candidate. Two similar small sets differ in
-so few shingles that both hold one large common subset, so every small set
-lists its subsets of that size. A large set would have too many; it is cut
-into more parts than two similar sets can have differences, so one part at
-least is the same in both. Equal subsets and equal parts put documents into
-families of possible matches. Passages that many documents share make some
-families large, so sketches of 64 bytes first split them into those that can
-match; that gives up a pair at the very threshold less than once in a million
-million. Inside a family, blocks of sets are compared through inverted lists of
-their shingles, and only links to the first match are kept, so a large group of near copies yields one row per document and
-not one per pair. Equal sets count as one throughout.
+The join splits sets by size and finds every candidate. Two similar small sets
+differ in so few shingles that both hold one large common subset, so every
+small set lists its subsets of that size. A large set would have too many and
+uses inverted lists instead: of the shingles of two similar sets, ordered by
+how many documents have them, one at least is among the rarest of both. So only
+the lists of each set's rarest shingles are read, and passages that many
+documents share make no candidates. The boundary is where both cost the same.
+
+Equal subsets and shingles put documents into families of possible matches.
+Sketches of 64 bytes split them into those that can match; that gives up a pair
+at the very threshold less than once in a million million. Inside a family,
+blocks of sets are compared through inverted lists of all their shingles, and
+only links to the first match are kept, so a large group of near copies yields
+one row per document and not one per pair. Equal sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar.llm.decisions import document_key, documents_except
@@ -36,6 +40,9 @@ from voltstar.sources.tables import read_table
 #: What following one inverted list costs, in enumerated subsets: lists are
 #: shared by documents that turn out not to match.
 LIST_COST = 10
+#: Counters of how many documents have a shingle. Shingles that share one count
+#: together, which can add candidates but lose none.
+COUNTERS = 1 << 21
 #: Bytes of a sketch, and how likely a similar pair may be given up for it.
 SKETCH = 64
 GIVEN_UP = 1e-12
@@ -45,9 +52,9 @@ BLOCK_SETS = 512
 
 @lru_cache
 def light_size(percent: int) -> int:
-    """The largest set size for which listing subsets costs less than parts."""
+    """The largest set size for which listing subsets costs less than lists."""
     size = 1
-    while subsets(size + 1, percent) <= LIST_COST * parts(size + 1, percent):
+    while subsets(size + 1, percent) <= LIST_COST * rarest(size + 1, percent):
         size += 1
     return size
 
@@ -56,9 +63,10 @@ def subsets(size: int, percent: int) -> int:
     return sum(comb(size, k) for k in range((100 - percent) * size // 100 + 1))
 
 
-def parts(largest: int, percent: int) -> int:
-    """One more than two similar sets of up to ``largest`` can differ in."""
-    return (100 - percent) * 2 * largest // (100 + percent) + 1
+def rarest(size: int, percent: int) -> int:
+    """How many of a set's rarest shingles always hold one of a similar set's:
+    one more than those that the other may lack."""
+    return size - -(-percent * size // 100) + 1
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,47 +96,53 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-@lru_cache
-def _bands(percent: int) -> np.ndarray:
-    """First sizes of the bands of large sets. A band also takes the larger
-    partners of its sets, which lie in the next band at most."""
-    edges = [light_size(percent) * percent // 100 + 1]
-    while edges[-1] < 1 << 40:
-        edges.append(edges[-1] * max(140, 10000 // percent + 1) // 100 + 1)
-    return np.array(edges)
-
-
 @lru_cache(maxsize=4096)
 def _left_out(size: int, count: int) -> np.ndarray:
     return np.array(list(combinations(range(size), count)), dtype=np.int64).reshape(comb(size, count), count)
 
 
-def match_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of one set: any two sets that are similar enough share one."""
-    size, keys = len(shingles), []
+def match_keys(shingles: np.ndarray, percent: int, holders: np.ndarray | None = None) -> np.ndarray:
+    """Keys of one set: any two sets that are similar enough share one.
+    ``holders`` counts the documents that have a shingle."""
+    size, keys, light = len(shingles), [], light_size(percent)
     spread = mix(shingles)
-    if size <= light_size(percent):
+    if size <= light:
         whole = spread.sum(dtype=np.uint64)
         for out in range((100 - percent) * size // 100 + 1):
             keys.append(mix(whole - spread[_left_out(size, out)].sum(axis=1, dtype=np.uint64)))
-    bands = _bands(percent)
-    own = int(np.searchsorted(bands, size, side="right")) - 1
-    smallest = -(-size * percent // 100)
-    for band in range(max(0, int(np.searchsorted(bands, smallest, side="right")) - 1), own + 1):
-        largest = (int(bands[band + 1]) - 1) * 100 // percent
-        differences = parts(largest, percent) - 1
-        # Parts that are empty in both sets prove nothing, so there are some
-        # to spare; a set with more empty parts than that lists them too.
-        spare = 1 + int(differences * np.exp(-float(bands[band]) / (differences + 2)))
-        count = differences + 1 + spare
-        cuts = np.searchsorted((shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32), np.arange(count + 1))
-        content = _sums(spread, cuts)
-        filled = cuts[1:] > cuts[:-1]
-        chosen = np.arange(count) if (~filled).sum() > spare else np.flatnonzero(filled)
-        keys.append(mix(content[chosen] + mix((np.uint64(band + 1) << np.uint64(32)) + chosen.astype(np.uint64))))
+    if 100 * size >= percent * (light + 1):
+        # Rarity comes first; the rest of the number only breaks ties alike.
+        order = spread >> np.uint64(24)
+        if holders is not None:
+            order |= np.minimum(holders[spread % np.uint64(len(holders))], (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
+        count = rarest(size, percent)
+        keys.append(mix(np.partition(order, count - 1)[:count] + np.uint64(1)))
     return np.concatenate(keys)
 
 
+def count_holders(texts: DataFrame, size: int) -> np.ndarray:
+    """Over all ``texts``, how many have a shingle, by counter."""
+    def count(batches):
+        total = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for piece in pieces([batch], "text"):
+                shingles, _ = shingle_sets(piece.column("text"), size)
+                np.add.at(total, mix(shingles) % np.uint64(COUNTERS), np.uint32(1))
+        yield pa.RecordBatch.from_pydict({"holders": [total.tobytes()]})
+
+    def add(batches):
+        total = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for part in batch.column("holders"):
+                total += np.frombuffer(part.as_py(), np.uint32)
+        yield pa.RecordBatch.from_pydict({"holders": [total.tobytes()]})
+
+    counted = texts.select("text").mapInArrow(count, "holders binary")
+    for tasks in (16, 1):
+        counted = counted.repartition(tasks).mapInArrow(add, "holders binary")
+    return np.frombuffer(counted.first()["holders"], np.uint32)
+
+
 def sketch_of(shingles: np.ndarray) -> bytes:
     """One byte of the smallest shingle in each of equal ranges; 0 if none."""
     cuts = np.searchsorted(shingles >> np.uint64(58), np.arange(SKETCH + 1))
@@ -164,12 +178,12 @@ def sketches_allow(sketches: np.ndarray, percent: int) -> np.ndarray:
     return equal - neither >= fewest_equal(percent)[SKETCH - neither.astype(np.int64)]
 
 
-def _keyed(column: str, size: int, percent: int):
+def _keyed(column: str, size: int, percent: int, holders: Broadcast):
     def keyed(batches):
         for batch in pieces(batches, column):
             shingles, bounds = shingle_sets(batch.column(column), size)
             sets = [shingles[a:b] for a, b in zip(bounds, bounds[1:])]
-            keys = [match_keys(s, percent).view(np.int64) if len(s) else None for s in sets]
+            keys = [match_keys(s, percent, holders.value).view(np.int64) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(_nodes(shingles, bounds), mask=np.diff(bounds) == 0),
                  pa.array(np.diff(bounds)), pa.array(keys, pa.list_(pa.int64())), pa.array([sketch_of(s) for s in sets], pa.binary())],
@@ -231,17 +245,18 @@ def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: s
     scratch = Scratch(docs.sparkSession, "set-join")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = f"id {texts.schema['id'].dataType.simpleString()}, node long"
+    holders = docs.sparkSession.sparkContext.broadcast(count_holders(texts, words))
     keyed = scratch.store(texts.mapInArrow(
-        _keyed("text", words, percent), f"{kind}, size long, keys array<long>, sketch binary")
+        _keyed("text", words, percent, holders), f"{kind}, size long, keys array<long>, sketch binary")
         .withColumn("row", F.monotonically_increasing_id()))
     nodes = scratch.store(keyed.where("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"), F.min("id").alias("first_id")))
 
-    # One row of each different set stands for all its copies. The sets of a
-    # key form a chain, which is all it takes to put them into one family.
+    # One row of each different set stands for all its copies. Linking the sets
+    # of a key to the first is all it takes to put them into one family.
     keys = keyed.join(nodes.select("row"), "row").select("node", F.explode("keys").alias("key"))
-    before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
-    chain = keys.select("node", before.alias("before")).where("before <> node")
+    shared = scratch.store(keys.groupBy("key").agg(F.min("node").alias("before"), F.max("node").alias("last")).where("before <> last").drop("last"))
+    chain = keys.join(shared, "key").where("before <> node")
     near = link_components(chain.select(F.col("node").alias("a"), F.col("before").alias("b")))
 
     # Similar sets have similar sizes, so each range of sizes is compared with
