@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import unicodedata
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -164,3 +165,15 @@ def test_top_n_with_a_hot_group_equals_brute_force(spark):
         if seen[g] <= 10:
             want[(g, seen[g])] = i
     assert got == want
+
+
+@pytest.mark.parametrize("links_per_task", [0, 40, 10**6])
+def test_components_do_not_depend_on_where_they_are_finished(spark, links_per_task):
+    from voltstar.operators.components import link_components
+
+    draw = random.Random(links_per_task)
+    links = [(i, i + 1) for i in range(60)] + [(draw.randrange(100, 400), draw.randrange(100, 400)) for _ in range(150)]
+    draw.shuffle(links)
+    nodes = sorted({n for link in links if link[0] != link[1] for n in link})
+    found = link_components(spark.createDataFrame(links, "a long, b long"), links_per_task)
+    assert {r.node: r.component for r in found.collect()} == union_find_labels(nodes, [x for x in links if x[0] != x[1]])
