@@ -9,7 +9,8 @@ the lists of each set's rarest shingles are read, and passages that many
 documents share make no candidates. The boundary is where both cost the same.
 
 Equal subsets and shingles put documents into families of possible matches.
-Sketches of 64 bytes split them into those that can match; that gives up a pair
+The counts behind the order are shared by many shingles, so a large family is
+split once more by the exact counts of its own shingles. Sketches of 64 bytes split them into those that can match; that gives up a pair
 at the very threshold less than once in a million million. Inside a family,
 blocks of sets are compared through inverted lists of all their shingles, and
 only links to the first match are kept, so a large group of near copies yields
@@ -26,7 +27,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltstar.llm.decisions import document_key, documents_except
@@ -230,6 +231,21 @@ def similar_matrix(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
+def rare_in_family(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a`` between each set and ``b``, a number for each of its rarest
+    shingles that another set of its ``component`` has. Sets that are similar
+    share one. A set with enough shingles of its own has no link."""
+    rows = sets.select("component", "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = rows.groupBy("component", "shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = rows.join(holders, ["component", "shingle"])
+    of_set = Window.partitionBy("node")
+    own = F.col("size") - F.count(F.lit(1)).over(of_set)
+    place = F.row_number().over(of_set.orderBy("holders", "shingle"))
+    rarest_of_set = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    return shared.withColumn("own", own).withColumn("place", place).where(F.col("own") + F.col("place") <= rarest_of_set).select(
+        F.col("node").alias("a"), F.xxhash64("component", "shingle").alias("b"))
+
+
 def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                       percent: int = 80) -> DataFrame:
     """Per row of ``docs``: the id, ``n_shingles``, ``n_links`` (other rows
@@ -257,7 +273,21 @@ def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: s
     keys = keyed.join(nodes.select("row"), "row").select("node", F.explode("keys").alias("key"))
     shared = scratch.store(keys.groupBy("key").agg(F.min("node").alias("before"), F.max("node").alias("last")).where("before <> last").drop("last"))
     chain = keys.join(shared, "key").where("before <> node")
-    near = link_components(chain.select(F.col("node").alias("a"), F.col("before").alias("b")))
+    near = scratch.store(link_components(chain.select(F.col("node").alias("a"), F.col("before").alias("b"))))
+
+    def with_shingles(some: DataFrame) -> DataFrame:
+        """``some`` rows of nodes with the node's ``shingles``."""
+        named = some.join(nodes.select("node", "first_id"), "node")
+        wanted = scratch.store(named.select(F.col("first_id").alias("wanted")).distinct())
+        found = texts.join(bounded_broadcast(wanted, wanted.count()), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+        sets = found.mapInArrow(_sets("text", words), f"{kind}, shingles array<long>")
+        return some.join(sets.select("node", "shingles").dropDuplicates(["node"]), "node")
+
+    large = scratch.store(near.groupBy("component").count().where(F.col("count") > BLOCK_SETS).select("component"))
+    if not large.isEmpty():
+        crowded = scratch.store(near.join(large, "component"))
+        split = link_components(rare_in_family(with_shingles(crowded), percent))
+        near = near.join(large, "component", "left_anti").select("node", "component").unionByName(split.join(crowded.select("node"), "node"))
 
     # Similar sets have similar sizes, so each range of sizes is compared with
     # itself and the next one only.
@@ -270,11 +300,7 @@ def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: s
     families = link_components(allowed.select(F.col("node").alias("a"), F.col("root").alias("b")))
     members = scratch.store(families.withColumnRenamed("component", "family").join(nodes, "node"))
 
-    wanted = members.select(F.col("first_id").alias("wanted")).distinct()
-    found = texts.join(bounded_broadcast(wanted, members.count()), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = found.mapInArrow(_sets("text", words), f"{kind}, shingles array<long>")
-    whole = members.select("family", "node", "copies").join(
-        sets.select("node", "shingles").dropDuplicates(["node"]), "node")
+    whole = with_shingles(members.select("family", "node", "copies"))
 
     def compare(table: pa.Table) -> np.ndarray:
         column = table["shingles"].combine_chunks()
