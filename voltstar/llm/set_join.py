@@ -235,15 +235,15 @@ def rare_in_family(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a`` between each set and ``b``, a number for each of its rarest
     shingles that another set of its ``component`` has. Sets that are similar
     share one. A set with enough shingles of its own has no link."""
-    rows = sets.select("component", "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    holders = rows.groupBy("component", "shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = rows.join(holders, ["component", "shingle"])
+    rows = sets.select("node", F.explode(F.transform("shingles", lambda s: F.xxhash64("component", s))).alias("key"))
+    holders = rows.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = rows.join(holders, "key").join(sets.select("node", F.size("shingles").alias("size")), "node")
     of_set = Window.partitionBy("node")
     own = F.col("size") - F.count(F.lit(1)).over(of_set)
-    place = F.row_number().over(of_set.orderBy("holders", "shingle"))
+    place = F.row_number().over(of_set.orderBy("holders", "key"))
     rarest_of_set = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     return shared.withColumn("own", own).withColumn("place", place).where(F.col("own") + F.col("place") <= rarest_of_set).select(
-        F.col("node").alias("a"), F.xxhash64("component", "shingle").alias("b"))
+        F.col("node").alias("a"), F.col("key").alias("b"))
 
 
 def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
@@ -286,7 +286,7 @@ def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: s
     large = scratch.store(near.groupBy("component").count().where(F.col("count") > BLOCK_SETS).select("component"))
     if not large.isEmpty():
         crowded = scratch.store(near.join(large, "component"))
-        split = link_components(rare_in_family(with_shingles(crowded), percent))
+        split = link_components(rare_in_family(scratch.store(with_shingles(crowded)), percent))
         near = near.join(large, "component", "left_anti").select("node", "component").unionByName(split.join(crowded.select("node"), "node"))
 
     # Similar sets have similar sizes, so each range of sizes is compared with
