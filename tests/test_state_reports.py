@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from voltstar.functions.payloads import is_json
 from voltstar.plans.payloads import requested_months
 from voltstar.plans.price_reports import trend_backtest
 from voltstar.plans.regions import against_stored, classify_regions, load_grid_regions, new_regions, region_dimension_sync
@@ -111,3 +112,10 @@ def test_alerts_come_once_after_a_stop_and_for_resent_readings(spark, source, tm
     start()
     assert written[2] == written[3]
     assert sorted(map(str, spark.read.parquet(f"{tmp_dir}/out/capacity_alerts").drop("batch_id").collect())) == expected
+
+
+def test_json_may_be_deep_and_hold_long_numbers(spark):
+    bodies = ["[" * 1100 + "]" * 1100, '{"n": ' + "7" * 1100 + "}", "[" * 1100 + "]" * 1099, "{} {}", "1,2", '1,"a":2', '1],"#end":"yes"}', '"a","#end":"yes"}', "", None, " 1 "]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    assert [r[0] for r in df.orderBy("i").select(is_json(F.col("body"))).collect()] == [
+        True, True, *[False] * 8, True]
