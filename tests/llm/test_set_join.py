@@ -62,7 +62,7 @@ def test_classes_equal_all_pairs(spark, words, percent, seed):
     assert got == brute_force(rows, words, percent)
 
 
-def test_large_families_are_split_without_losing_links(spark, monkeypatch):
+def test_large_families_and_shared_counters_lose_no_links(spark, monkeypatch):
     monkeypatch.setattr(set_join, "BLOCK_SETS", 3)
     monkeypatch.setattr(set_join, "COUNTERS", 1)
     rows = made_up_texts(6)

@@ -9,8 +9,7 @@ the lists of each set's rarest shingles are read, and passages that many
 documents share make no candidates. The boundary is where both cost the same.
 
 Equal subsets and shingles put documents into families of possible matches.
-The counts behind the order are shared by many shingles, so a large family is
-split once more by the exact counts of its own shingles. Sketches of 64 bytes split them into those that can match; that gives up a pair
+Sketches of 64 bytes split them into those that can match; that gives up a pair
 at the very threshold less than once in a million million. Inside a family,
 blocks of sets are compared through inverted lists of all their shingles, and
 only links to the first match are kept, so a large group of near copies yields
@@ -27,7 +26,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar.llm.decisions import document_key, documents_except
@@ -42,8 +41,9 @@ from voltstar.sources.tables import read_table
 #: shared by documents that turn out not to match.
 LIST_COST = 10
 #: Counters of how many documents have a shingle. Shingles that share one count
-#: together, which can add candidates but lose none.
-COUNTERS = 1 << 21
+#: together, which can add candidates but lose none. They take 16 MB.
+COUNTERS = 1 << 23
+MOST_COUNTED = (1 << 16) - 1
 #: Bytes of a sketch, and how likely a similar pair may be given up for it.
 SKETCH = 64
 GIVEN_UP = 1e-12
@@ -115,7 +115,7 @@ def match_keys(shingles: np.ndarray, percent: int, holders: np.ndarray | None =
         # Rarity comes first; the rest of the number only breaks ties alike.
         order = spread >> np.uint64(24)
         if holders is not None:
-            order |= np.minimum(holders[spread % np.uint64(len(holders))], (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
+            order |= holders[spread % np.uint64(len(holders))].astype(np.uint64) << np.uint64(40)
         count = rarest(size, percent)
         keys.append(mix(np.partition(order, count - 1)[:count] + np.uint64(1)))
     return np.concatenate(keys)
@@ -124,24 +124,25 @@ def match_keys(shingles: np.ndarray, percent: int, holders: np.ndarray | None =
 def count_holders(texts: DataFrame, size: int) -> np.ndarray:
     """Over all ``texts``, how many have a shingle, by counter."""
     def count(batches):
-        total = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            for piece in pieces([batch], "text"):
-                shingles, _ = shingle_sets(piece.column("text"), size)
-                np.add.at(total, mix(shingles) % np.uint64(COUNTERS), np.uint32(1))
+        total = np.zeros(COUNTERS, np.uint16)
+        for piece in pieces(batches, "text"):
+            shingles, _ = shingle_sets(piece.column("text"), size)
+            place, times = np.unique(mix(shingles) % np.uint64(COUNTERS), return_counts=True)
+            total[place] = np.minimum(total[place] + times, MOST_COUNTED)
         yield pa.RecordBatch.from_pydict({"holders": [total.tobytes()]})
 
     def add(batches):
-        total = np.zeros(COUNTERS, np.uint32)
+        total = np.zeros(COUNTERS, np.uint16)
         for batch in batches:
             for part in batch.column("holders"):
-                total += np.frombuffer(part.as_py(), np.uint32)
+                more = np.frombuffer(part.as_py(), np.uint16)
+                total += np.minimum(more, MOST_COUNTED - total)
         yield pa.RecordBatch.from_pydict({"holders": [total.tobytes()]})
 
     counted = texts.select("text").mapInArrow(count, "holders binary")
     for tasks in (16, 1):
         counted = counted.repartition(tasks).mapInArrow(add, "holders binary")
-    return np.frombuffer(counted.first()["holders"], np.uint32)
+    return np.frombuffer(counted.first()["holders"], np.uint16)
 
 
 def sketch_of(shingles: np.ndarray) -> bytes:
@@ -231,21 +232,6 @@ def similar_matrix(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def rare_in_family(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a`` between each set and ``b``, a number for each of its rarest
-    shingles that another set of its ``component`` has. Sets that are similar
-    share one. A set with enough shingles of its own has no link."""
-    rows = sets.select("node", F.explode(F.transform("shingles", lambda s: F.xxhash64("component", s))).alias("key"))
-    holders = rows.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = rows.join(holders, "key").join(sets.select("node", F.size("shingles").alias("size")), "node")
-    of_set = Window.partitionBy("node")
-    own = F.col("size") - F.count(F.lit(1)).over(of_set)
-    place = F.row_number().over(of_set.orderBy("holders", "key"))
-    rarest_of_set = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    return shared.withColumn("own", own).withColumn("place", place).where(F.col("own") + F.col("place") <= rarest_of_set).select(
-        F.col("node").alias("a"), F.col("key").alias("b"))
-
-
 def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                       percent: int = 80) -> DataFrame:
     """Per row of ``docs``: the id, ``n_shingles``, ``n_links`` (other rows
@@ -283,12 +269,6 @@ def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: s
         sets = found.mapInArrow(_sets("text", words), f"{kind}, shingles array<long>")
         return some.join(sets.select("node", "shingles").dropDuplicates(["node"]), "node")
 
-    large = scratch.store(near.groupBy("component").count().where(F.col("count") > BLOCK_SETS).select("component"))
-    if not large.isEmpty():
-        crowded = scratch.store(near.join(large, "component"))
-        split = link_components(rare_in_family(scratch.store(with_shingles(crowded)), percent))
-        near = near.join(large, "component", "left_anti").select("node", "component").unionByName(split.join(crowded.select("node"), "node"))
-
     # Similar sets have similar sizes, so each range of sizes is compared with
     # itself and the next one only.
     sketched = near.join(keyed.join(nodes.select("row"), "row").select("node", "size", "sketch"), "node")
