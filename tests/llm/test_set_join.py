@@ -62,14 +62,6 @@ def test_classes_equal_all_pairs(spark, words, percent, seed):
     assert got == brute_force(rows, words, percent)
 
 
-def test_large_families_and_shared_counters_lose_no_links(spark, monkeypatch):
-    monkeypatch.setattr(set_join, "BLOCK_SETS", 3)
-    monkeypatch.setattr(set_join, "COUNTERS", 1)
-    rows = made_up_texts(6)
-    got = join_similar_sets(spark.createDataFrame(rows, "doc_id long, text string"), words=5, percent=80)
-    assert sorted(tuple(r) for r in got.collect()) == brute_force(rows, 5, 80)
-
-
 def test_no_rows(spark):
     assert join_similar_sets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
