@@ -40,6 +40,11 @@ def links_within_groups(members: DataFrame, compare: Callable[[pa.Table], np.nda
     copies and may come in several rows per node, which add up.
     """
     sizes = scratch.store(members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")))
+    return links_between_blocks(members, compare, sizes)
+
+
+def links_between_blocks(members: DataFrame, compare: Callable[[pa.Table], np.ndarray], sizes: DataFrame) -> DataFrame:
+    """The same for families cut into as many ``blocks`` as ``sizes`` says."""
     placed = (members.join(sizes, "family")
               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -2,15 +2,17 @@
 
 The join splits sets by size and finds every candidate. Two similar small sets differ in
 so few shingles that both hold one large common subset, so every small set
-lists its subsets of that size. A large set would have too many; it is cut
-into more parts than two similar sets can have differences, so one part at
-least is the same in both. Equal subsets and equal parts put documents into
-families of possible matches. Passages that many documents share make some
-families large, so sketches of 64 bytes first split them into those that can
-match; that gives up a pair at the very threshold less than once in a million
-million. Inside a family, blocks of sets are compared through inverted lists of
-their shingles, and only links to the first match are kept, so a large group of near copies yields one row per document and
-not one per pair. Equal sets count as one throughout.
+lists its subsets of that size. A large set would have too many; it enters a
+fixed number of inverted lists instead, each named by the shingles of the set
+that come first under a few random orders. Similar sets share a list but for
+one pair in a million million. Sets that only have a passage in common seldom
+do, so a passage that many documents share doesn't bring them all together.
+The size at which lists take over is where they become fewer than the subsets.
+Sets that share a subset or a list form families of possible matches, which
+sketches of 64 bytes split again into those that can match. Inside a family,
+blocks of sets are compared through inverted lists of their shingles, and only
+links to the first match are kept, so a large group of near copies yields one
+row per document and not one per pair. Equal sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -26,28 +28,44 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltstar.llm.decisions import document_key, documents_except
-from voltstar.llm.links import links_within_groups
+from voltstar.llm.links import links_between_blocks, links_within_groups
 from voltstar.llm.words import grams_of, mix, pieces, words_of
 from voltstar.operators.components import link_components
 from voltstar.operators.relations import bounded_broadcast
 from voltstar.sources.scratch import Scratch
 from voltstar.sources.tables import read_table
 
-#: What following one inverted list costs, in enumerated subsets: lists are
-#: shared by documents that turn out not to match.
-LIST_COST = 10
-#: Bytes of a sketch, and how likely a similar pair may be given up for it.
+#: Random orders of shingles that a large set is read in, at most.
+ORDERS = 400
+#: Bytes of a sketch, and how likely a similar pair may be given up for it, or
+#: for sharing no list.
 SKETCH = 64
 GIVEN_UP = 1e-12
-#: Sets compared with each other in one task.
-BLOCK_SETS = 512
+#: Sets and shingles of a block; a task compares two blocks.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
+
+
+@lru_cache
+def lists(percent: int) -> tuple[int, int]:
+    """How many lists a large set enters, and how many orders name each.
+
+    More orders keep sets apart that share little, but take more lists until
+    two similar sets fail to share one no more often than ``GIVEN_UP``.
+    """
+    share, chosen = percent / 100, (1, 1)
+    for orders in range(1, ORDERS):
+        count = math.ceil(math.log(GIVEN_UP) / math.log1p(-share ** orders)) if share < 1 else 1
+        if orders > 1 and count * orders > ORDERS:
+            break
+        chosen = count, orders
+    return chosen
 
 
 @lru_cache
 def light_size(percent: int) -> int:
-    """The largest set size for which listing subsets costs less than parts."""
+    """The largest set size with no more subsets to list than there are lists."""
     size = 1
-    while subsets(size + 1, percent) <= LIST_COST * parts(size + 1, percent):
+    while size < ORDERS and subsets(size + 1, percent) <= lists(percent)[0]:
         size += 1
     return size
 
@@ -56,11 +74,6 @@ def subsets(size: int, percent: int) -> int:
     return sum(comb(size, k) for k in range((100 - percent) * size // 100 + 1))
 
 
-def parts(largest: int, percent: int) -> int:
-    """One more than two similar sets of up to ``largest`` can differ in."""
-    return (100 - percent) * 2 * largest // (100 + percent) + 1
-
-
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, ascending, one row after another,
     with n + 1 offsets. A text of fewer words has its whole sequence as one."""
@@ -89,13 +102,23 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 @lru_cache
-def _bands(percent: int) -> np.ndarray:
-    """First sizes of the bands of large sets. A band also takes the larger
-    partners of its sets, which lie in the next band at most."""
-    edges = [light_size(percent) * percent // 100 + 1]
-    while edges[-1] < 1 << 40:
-        edges.append(edges[-1] * max(140, 10000 // percent + 1) // 100 + 1)
-    return np.array(edges)
+def _orders(count: int) -> np.ndarray:
+    """Odd factors; each puts 32-bit numbers into another order."""
+    return (mix(np.arange(1, count + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
+def list_names(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Names of the lists that a large set enters."""
+    count, orders = lists(percent)
+    factors = _orders(count * orders)[:, None]
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    first = np.full(count * orders, np.iinfo(np.uint32).max, dtype=np.uint32)
+    for low in range(0, len(short), 512):
+        np.minimum(first, (factors * short[low:low + 512]).min(axis=1), out=first)
+    names = mix(np.arange(1, count + 1, dtype=np.uint64))
+    for column in first.reshape(count, orders).T:
+        names = mix(names + column)
+    return names
 
 
 @lru_cache(maxsize=4096)
@@ -106,26 +129,13 @@ def _left_out(size: int, count: int) -> np.ndarray:
 def match_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of one set: any two sets that are similar enough share one."""
     size, keys = len(shingles), []
-    spread = mix(shingles)
     if size <= light_size(percent):
+        spread = mix(shingles)
         whole = spread.sum(dtype=np.uint64)
         for out in range((100 - percent) * size // 100 + 1):
             keys.append(mix(whole - spread[_left_out(size, out)].sum(axis=1, dtype=np.uint64)))
-    bands = _bands(percent)
-    own = int(np.searchsorted(bands, size, side="right")) - 1
-    smallest = -(-size * percent // 100)
-    for band in range(max(0, int(np.searchsorted(bands, smallest, side="right")) - 1), own + 1):
-        largest = (int(bands[band + 1]) - 1) * 100 // percent
-        differences = parts(largest, percent) - 1
-        # Parts that are empty in both sets prove nothing, so there are some
-        # to spare; a set with more empty parts than that lists them too.
-        spare = 1 + int(differences * np.exp(-float(bands[band]) / (differences + 2)))
-        count = differences + 1 + spare
-        cuts = np.searchsorted((shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32), np.arange(count + 1))
-        content = _sums(spread, cuts)
-        filled = cuts[1:] > cuts[:-1]
-        chosen = np.arange(count) if (~filled).sum() > spare else np.flatnonzero(filled)
-        keys.append(mix(content[chosen] + mix((np.uint64(band + 1) << np.uint64(32)) + chosen.astype(np.uint64))))
+    if size > light_size(percent) * percent // 100:  # its partners may be large
+        keys.append(list_names(shingles, percent))
     return np.concatenate(keys)
 
 
@@ -235,7 +245,8 @@ def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: s
         _keyed("text", words, percent), f"{kind}, size long, keys array<long>, sketch binary")
         .withColumn("row", F.monotonically_increasing_id()))
     nodes = scratch.store(keyed.where("node is not null").groupBy("node").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"), F.min("id").alias("first_id")))
+        F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"), F.min("id").alias("first_id"),
+        F.max("size").alias("size")))
 
     # One row of each different set stands for all its copies. The sets of a
     # key form a chain, which is all it takes to put them into one family.
@@ -266,7 +277,9 @@ def join_similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: s
         values, bounds = column.flatten().to_numpy(), column.offsets.to_numpy()
         return similar_matrix([values[a - bounds[0]:b - bounds[0]] for a, b in zip(bounds, bounds[1:])], percent)
 
-    links = scratch.store(links_within_groups(whole, compare, scratch, BLOCK_SETS))
+    blocks = members.groupBy("family").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    links = scratch.store(links_between_blocks(whole, compare, blocks))
     joined = link_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classes = scratch.store(
         nodes.join(joined, "node", "left").join(links.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
