@@ -35,12 +35,13 @@ LINE_KEY = ["landed_at", "src_file", "src_line"]
 FACT_COLUMNS = FACT_ELECTRICITY_PRICES.names
 
 
-def classify_price_lines(raw: DataFrame, calendar: DataFrame, calendar_bound: int | None = None) -> DataFrame:
+def classify_price_lines(raw: DataFrame, calendar: DataFrame, calendar_bound: int | None = None,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Every landed line with its conformed fact columns, reasons and status.
 
     Output columns: the line key, ``utility_id`` (missing tokens as NULL),
     ``date`` (text as landed), ``parsed_date``, the fact columns except
-    ``price_id``, ``reasons`` and ``status``.
+    ``price_id``, ``reasons`` and ``status``, and the landed columns in ``keep``.
     """
     date_text = nullify(F.col("date"))
     staged = raw.select(
@@ -49,14 +50,14 @@ def classify_price_lines(raw: DataFrame, calendar: DataFrame, calendar_bound: in
         F.col("date"),
         parse_timestamp(date_text).alias("parsed_date"),
         (date_text.isNotNull() & parse_timestamp(date_text).isNull()).alias("_bad_date"),
-        "state", "sectorName", "price_per_kwh", "price_cents_per_kwh", "sales_mwh",
+        "state", "sectorName", "price_per_kwh", "price_cents_per_kwh", "sales_mwh", *keep,
     )
     looked = date_key_lookup(staged, calendar, "parsed_date", calendar_rows=calendar_bound)
     conformed = conform(
         looked, FACT_ELECTRICITY_PRICES,
         sources={"region": F.col("state"), "sector": F.col("sectorName")},
         text_input=True, exclude=("price_id",),
-        keep=(*LINE_KEY, "utility_id", "date", "parsed_date", "_bad_date"),
+        keep=(*LINE_KEY, "utility_id", "date", "parsed_date", "_bad_date", *keep),
     )
     status = (F.when(F.col("_bad_date"), F.lit("rejected"))
               .when(F.col("date_id").isNull(), F.lit("unmatched"))
@@ -69,11 +70,12 @@ def classify_price_lines(raw: DataFrame, calendar: DataFrame, calendar_bound: in
             .drop("_bad_date"))
 
 
-def price_lines(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def price_lines(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Classified lines of the landed ``price_rows`` table of a folder."""
     calendar = build_calendar(spark, start, end)
     return classify_price_lines(spread(read_landed(spark, source_dir, "price_rows"), *LINE_KEY), calendar,
-                                calendar_rows(start, end))
+                                calendar_rows(start, end), keep)
 
 
 def accepted_prices(lines: DataFrame) -> DataFrame:
