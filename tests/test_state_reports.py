@@ -114,6 +114,16 @@ def test_alerts_come_once_after_a_stop_and_for_resent_readings(spark, source, tm
     assert sorted(map(str, spark.read.parquet(f"{tmp_dir}/out/capacity_alerts").drop("batch_id").collect())) == expected
 
 
+def test_alerts_of_a_batch_are_found_by_several_tasks(spark, source):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = alerts.stream_capacity_alerts(spark, source)
+    finally:
+        spark.conf.set(merging, "true")
+    assert len(found.inputFiles()) > 1
+
+
 def test_json_may_be_deep_and_hold_long_numbers(spark):
     bodies = ["[" * 1100 + "]" * 1100, '{"n": ' + "7" * 1100 + "}", "[" * 1100 + "]" * 1099, "{} {}", "1,2", '1,"a":2', '1],"#end":"yes"}', '"a","#end":"yes"}', "", None, " 1 "]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")

@@ -40,7 +40,7 @@ def start_capacity_alerts(spark: SparkSession, folder: str, pattern: str, sites:
         reported = read_batches(spark, base) if batch_id else None
         if reported is not None:
             alerts = alerts.join(earlier(reported, batch_id).select("reading_id"), "reading_id", "left_anti")
-        write_batch(alerts.coalesce(1), base, batch_id)
+        write_batch(alerts, base, batch_id)
 
     writer = (landed_stream(spark, folder, pattern, max_files).writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", f"{location}/checkpoint"))
