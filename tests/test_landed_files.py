@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from voltstar.plans import maintenance
 from voltstar.plans.facilities import load_facilities
 from voltstar.plans.maintenance import clustered_price_write
 from voltstar.plans.prices import load_prices
@@ -64,3 +66,14 @@ def test_readings_are_combined_before_they_move(spark, data_root):
     steps = [line for line in plan.splitlines() if "hashpartitioning(datacenter_id" in line or "partial_sum(" in line]
     below = steps[max(i for i, line in enumerate(steps) if "partial_sum(" in line) + 1:]
     assert all("energy_consumed_mwh" not in line for line in below) and any("partial_sum(" in line for line in steps)
+
+
+def test_landing_audit_deals_a_file_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "LINES_AT_ONCE", 3)
+    at = [datetime(2024, 1, day) for day in (1, 2, 3)]
+    rows = [("a", 1, at[0]), ("a", 2, at[0]), ("a", 2, at[0]), ("a", 2, at[1]), ("a", None, at[2]), ("a", 9, None), ("b", 5, at[1]), (None, 7, at[2])]
+    got = maintenance.landing_audit(spark.createDataFrame(rows, "src_file string, src_line long, landed_at timestamp_ntz"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("a", 3, 6, 3, 9, 3, at[0], at[2]), ("b", 1, 1, 1, 5, 0, at[1], at[1]), (None, 1, 1, 1, 7, 0, at[2], at[2])}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "Expand" not in plan

@@ -18,6 +18,9 @@ from voltstar.sources.storage import grid_write
 from voltstar.sources.tables import read_table
 from voltstar.sources.versions import PartedTable, month_number
 
+#: Landed lines that one task of an audit compares.
+LINES_AT_ONCE = 250_000
+
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
@@ -113,11 +116,20 @@ def merge_price_revisions(spark: SparkSession, source_dir: str, warehouse: str |
 
 
 def landing_audit(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("src_file").agg(
-        F.countDistinct("landed_at").alias("landings"), F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("src_line").alias("distinct_lines"), F.max("src_line").alias("max_line"),
-        (F.count(F.lit(1)) - F.countDistinct("src_line", "landed_at")).alias("repeated_rows"),
-        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
+    """One row per file. The lines are dealt by file and line number into parts
+    of about ``LINES_AT_ONCE``, so the memory of a task does not grow with the
+    table, and every distinct count is a plain count of groups."""
+    parts = raw.count() // LINES_AT_ONCE + 1
+    deliveries = (raw.select("src_file", "src_line", "landed_at").repartition(parts, "src_file", "src_line")
+                  .groupBy("src_file", "src_line", "landed_at").agg(F.count(F.lit(1)).alias("rows")))
+    lines = deliveries.groupBy("src_file", "src_line").agg(F.sum("rows").alias("rows"), F.count("landed_at").alias("deliveries"))
+    files = lines.groupBy("src_file").agg(
+        F.sum("rows").alias("rows"), F.count("src_line").alias("distinct_lines"), F.max("src_line").alias("max_line"),
+        (F.sum("rows") - F.sum(F.when(F.col("src_line").isNull(), 0).otherwise(F.col("deliveries")))).alias("repeated_rows"))
+    landings = raw.select(F.col("src_file").alias("_file"), "landed_at").distinct().groupBy("_file").agg(
+        F.count("landed_at").alias("landings"), F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
+    return files.join(landings, F.col("src_file").eqNullSafe(F.col("_file"))).select(
+        "src_file", "landings", "rows", "distinct_lines", "max_line", "repeated_rows", "first_landed_at", "last_landed_at")
 
 
 def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
