@@ -73,3 +73,13 @@ def test_large_bodies_keep_their_records(spark):
     text = '{"observations":[' + ",".join(f'{{"date":"2024-01-0{i + 1}","value":"{v}"}}' for i, v in enumerate(values)) + "]}"
     series = spark.createDataFrame([(1, "econ_series", 200, text)], "payload_id long, api string, http_status int, body string")
     assert [r.value for r in observations(series).collect()] == [1.5, None, None, None, None, -2000.0]
+
+
+def test_duplicate_rows_are_told_apart_by_a_short_digest(spark):
+    rows = [("a", "1:b", 0.0), ("a1:", "b", 0.0), ("", None, None), (None, "", None), ("-", None, None), (None, None, None), (None, None, None),
+            ("A", "b", 0.0), ("a", "b", 0.0), ("a", "b", -0.0), ("a ", "b", 0.0)]
+    got = profile(spark.createDataFrame(rows, "a string, b string, c double"), ["a", "b", "c"])
+    assert got.first().duplicate_rows == 2
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and all("hashpartitioning(_row#" in line for line in dealt)

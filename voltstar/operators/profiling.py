@@ -1,8 +1,9 @@
 """Data profiling: shape, missing cells and duplicate rows.
 
-Duplicates are counted with one grouped aggregate over all profiled
-columns (NULL equals NULL), so identical rows are combined on the map side
-even when one row value holds a large share of the table.
+Duplicates are counted with one grouped aggregate over a digest of all
+profiled columns (NULL equals NULL), so identical rows are combined on the map
+side even when one row value holds a large share of the table, and a task keeps
+32 bytes of a row however wide it is.
 """
 
 from __future__ import annotations
@@ -28,13 +29,21 @@ def missing_cell(df: DataFrame, name: str, tokens: bool) -> Column:
     return c.isNull()
 
 
+def row_digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of the cells of a row. Each cell is written with its length, so
+    different rows never give the same text. -0.0 equals 0.0."""
+    floating = {f.name for f in df.schema if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    cells = [(F.col(c) + F.lit(0.0) if c in floating else F.col(c)).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(c), F.lit(":"), c), F.lit("-")) for c in cells]), 256))
+
+
 def profile(df: DataFrame, columns: list[str], tokens: bool = True) -> DataFrame:
     """One row: rows, columns, missing cells and duplicate rows over
     ``columns`` (rows equal in all of them, after the first of each group)."""
     missing_in_row = reduce(lambda a, b: a + b,
                             [missing_cell(df, c, tokens).cast("long") for c in columns])
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    groups = groups.withColumn("_missing", missing_in_row * F.col("_n"))
+    groups = df.select(row_digest(df, columns).alias("_row"), missing_in_row.alias("_missing")).groupBy("_row").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_missing").alias("_missing"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.lit(len(columns)).cast("int").alias("columns"),
